@@ -1,9 +1,10 @@
 """Click-rate features: ratio of sums per identifier value, scaled by position over depth.
 
-Each rate is aggregated from the **base** rows and joined back null-safely, so nine rates
-cost nine partial aggregates and nine joins and the plan grows linearly.  Aggregates
-combine map-side, so a hot key costs one partial row per task; the aggregated side is
-one row per key and is broadcast by adaptive execution when it turns out small.
+Rates are aggregated from the **base** rows and joined back null-safely, so the plan grows
+linearly with the number of rates.  Each aggregate's partial step combines hot keys
+map-side; each result (one row per key value) is joined back, and adaptive execution
+broadcasts it when it turns out small.  Callers should hand in a materialised table so
+the rows are computed once rather than once per rate.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -41,21 +42,35 @@ def attach_rate(rows: DataFrame, keys, out_col: str, base: DataFrame = None,
                 .drop("_rate", *renamed))
 
 
-def identifier_rate_features(rows: DataFrame, identifiers=IDENTIFIERS) -> DataFrame:
-    """Add ``<id>_rate_norm`` for each identifier, each aggregated over ``rows``."""
+def attach_rates(rows: DataFrame, targets) -> DataFrame:
+    """Add one normalised rate column per ``(out_col, keys)`` target, every rate
+    aggregated over ``rows``; the row count is unchanged.
+
+    Each target's totals come from its own narrow aggregate of ``rows`` (the scan reads
+    only the keys, click and impression), so the aggregates run side by side and none of
+    them re-reads the accumulated output.
+    """
     out = rows
-    for x in identifiers:
-        out = attach_rate(out, x, f"{x}_rate_norm", base=rows)
+    for name, keys in targets:
+        out = attach_rate(out, keys, name, base=rows)
     return out
 
 
-def pair_rate_label(rows: DataFrame, base: DataFrame = None) -> DataFrame:
+IDENTIFIER_TARGETS = [(f"{x}_rate_norm", [x]) for x in IDENTIFIERS]
+PAIR_TARGET = (LABEL_SOURCE, list(PAIR_KEYS))
+
+
+def identifier_rate_features(rows: DataFrame, identifiers=IDENTIFIERS) -> DataFrame:
+    """Add ``<id>_rate_norm`` for each identifier, each aggregated over ``rows``."""
+    return attach_rates(rows, [(f"{x}_rate_norm", [x]) for x in identifiers])
+
+
+def pair_rate_label(rows: DataFrame) -> DataFrame:
     """Add ``pair_rate_norm``, the normalised (ad_id, query_id) rate: the model's label."""
-    return attach_rate(rows, PAIR_KEYS, LABEL_SOURCE, base=rows if base is None else base)
+    return attach_rate(rows, PAIR_KEYS, LABEL_SOURCE)
 
 
 def rate_rows(rows: DataFrame) -> DataFrame:
     """The rated log: ``rows`` plus the eight identifier rates and the pair label, all
-    aggregated over ``rows`` itself."""
-    out = identifier_rate_features(rows)
-    return attach_rate(out, PAIR_KEYS, LABEL_SOURCE, base=rows)
+    aggregated over ``rows`` itself with a single shuffle for the totals."""
+    return attach_rates(rows, IDENTIFIER_TARGETS + [PAIR_TARGET])

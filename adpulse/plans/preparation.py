@@ -11,6 +11,7 @@ from adpulse.columns import (ENRICHED_COLUMNS, IDENTIFIERS, LOG_COLUMNS, LOOKUPS
                              RATED_COLUMNS, RATED_SCHEMA)
 from adpulse.operators import enrich as enr
 from adpulse.operators import pairs, rates
+from adpulse.plans.materialize import materialize
 from adpulse.plans.reference_sql import (LOG_LIST, enrich_join_sql, enriched_ctes, norm_sql,
                                          rate_sql, rated_ctes, top_pairs_ctes)
 from adpulse.sources.tables import read_ad_log, read_lookup, read_lookups
@@ -126,8 +127,13 @@ def enriched_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Data
 
 
 def rated_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    """The enriched log plus eight identifier rates and the pair label."""
-    return rates.rate_rows(enriched_log(spark, data_dir, n)).select(*RATED_COLUMNS)
+    """The enriched log plus eight identifier rates and the pair label.
+
+    The enriched log is written once to the work folder, so the rate totals and the rows
+    they are joined back to read the same files.
+    """
+    rows = materialize(spark, enriched_log(spark, data_dir, n), "enriched")
+    return rates.rate_rows(rows).select(*RATED_COLUMNS)
 
 
 def count_rows_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
@@ -140,7 +146,7 @@ COUNT_ROWS_SQL = f"WITH {enriched_ctes()} SELECT count(*) AS rows FROM enriched"
 
 def identifier_rate_features_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """The enriched log with the eight position-normalised identifier rates."""
-    rows = enriched_log(spark, data_dir, n)
+    rows = materialize(spark, enriched_log(spark, data_dir, n), "enriched")
     return rates.identifier_rate_features(rows).select(
         *ENRICHED_COLUMNS, *[f"{x}_rate_norm" for x in IDENTIFIERS])
 
