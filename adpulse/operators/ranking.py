@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from adpulse.plans.materialize import materialize
+
 
 def top_k(df: DataFrame, order, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` by ``order`` with a 1-based rank.
@@ -38,3 +40,30 @@ def competition_rank(df: DataFrame, value: str, rank_col: str, descending: bool
                           (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(rank_col))
     return (df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value")), "inner")
               .drop("_rank_value"))
+
+
+def dense_rank_within(df: DataFrame, group: str, order, out: str) -> DataFrame:
+    """Zero-based position of each row within its ``group`` under ``order`` (unique
+    positions; ties must be broken by ``order``).
+
+    A global sort range-partitions the rows; each row's position is its partition's
+    offset (a running count over the per-partition counts, one row per partition) plus
+    its place inside the partition, minus the position of its group's first row.  No
+    group, however large, is gathered into one task.
+    """
+    ordered = df.orderBy(F.col(group).asc_nulls_last(), *order).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono"))
+    ordered = ordered.withColumn("_in_part", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    # The positions come from nondeterministic expressions, so they are written once and
+    # every later step reads the same values.
+    ordered = materialize(df.sparkSession, ordered, "positions")
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
+    offsets = F.broadcast(offsets.fillna(0, subset=["_offset"]))
+    placed = ordered.join(offsets, "_part").withColumn("_global", F.col("_offset") + F.col("_in_part"))
+    starts = placed.groupBy(group).agg(F.min("_global").alias("_start"))
+    return (placed.join(starts, group)
+                  .withColumn(out, F.col("_global") - F.col("_start"))
+                  .drop("_part", "_mono", "_in_part", "_offset", "_global", "_start"))

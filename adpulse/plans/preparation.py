@@ -126,6 +126,9 @@ def enriched_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Data
     return enr.enrich(kept, read_lookups(spark, data_dir)).select(*ENRICHED_COLUMNS)
 
 
+ENRICHED_LOG_SQL = f"WITH {enriched_ctes()} SELECT * FROM enriched"
+
+
 def rated_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """The enriched log plus eight identifier rates and the pair label.
 

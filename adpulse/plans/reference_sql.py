@@ -61,3 +61,64 @@ def rated_ctes(n: int = 25_000) -> str:
     ecols = ", ".join("e." + c for c in ENRICHED_COLUMNS)
     parts.append(f"rated AS (SELECT {ecols}, {', '.join(cols)} FROM enriched e {' '.join(joins)})")
     return ",\n".join(parts)
+
+
+def _number_sql(field: str) -> str:
+    return (f"CASE WHEN regexp_full_match({field}, ' *-?[0-9]+ *') "
+            f"THEN TRY_CAST(trim({field}) AS INTEGER) END")
+
+
+_NUMBER_FIELDS = {"click", "impression", "depth", "position"}
+
+
+def parsed_lines_sql(prefix: str) -> str:
+    """Lines of one feed split at tabs after dropping one trailing carriage return:
+    ``source_file, line_no, line, arrived_at, a`` (a = the field list, 1-based)."""
+    return (f"SELECT source_file, line_no, line, arrived_at, "
+            f"string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS a "
+            f"FROM ad_log_lines WHERE starts_with(source_file, '{prefix}')")
+
+
+def train_fields_sql(alias: str = "a") -> str:
+    cols = []
+    for i, c in enumerate(LOG_COLUMNS):
+        f = f"NULLIF({alias}[{i + 1}], '')"
+        cols.append(f"{_number_sql(f) if c in _NUMBER_FIELDS else f} AS {c}")
+    return ", ".join(cols)
+
+
+def test_fields_sql(alias: str = "a") -> str:
+    off = f"(CASE WHEN len({alias}) >= 12 AND {alias}[1] = '' AND {alias}[2] = '' THEN 2 ELSE 0 END)"
+    cols = []
+    for i, c in enumerate(LOG_COLUMNS[2:]):
+        f = f"NULLIF({alias}[{off} + {i + 1}], '')"
+        cols.append(f"{_number_sql(f) if c in _NUMBER_FIELDS else f} AS {c}")
+    return ", ".join(cols)
+
+
+def valid_train_lines_sql() -> str:
+    """Identified (earliest delivery) valid training lines with their typed fields."""
+    ok = lambda i: f"coalesce(regexp_full_match(a[{i}], ' *-?[0-9]+ *') AND TRY_CAST(trim(a[{i}]) AS INTEGER) IS NOT NULL, false)"
+    return f"""
+ident AS (SELECT source_file, line_no, min(arrived_at) AS arrived_at, arg_min(line, arrived_at) AS line
+          FROM ad_log_lines WHERE starts_with(source_file, 'train/') GROUP BY source_file, line_no),
+sp AS (SELECT *, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS a FROM ident),
+ty AS (SELECT source_file, line_no, arrived_at, {train_fields_sql()},
+              len(a) = 12 AND {ok(1)} AND {ok(2)} AND {ok(6)} AND {ok(7)} AS shape_ok FROM sp),
+valid AS (SELECT source_file, line_no, arrived_at, {LOG_LIST} FROM ty
+          WHERE shape_ok AND click >= 0 AND click <= impression AND depth >= 1
+            AND position >= 1 AND position <= depth)"""
+
+
+def valid_test_lines_sql() -> str:
+    off = "(CASE WHEN len(a) >= 12 AND a[1] = '' AND a[2] = '' THEN 2 ELSE 0 END)"
+    ok = lambda k: (f"coalesce(regexp_full_match(a[{off} + {k}], ' *-?[0-9]+ *') AND "
+                    f"TRY_CAST(trim(a[{off} + {k}]) AS INTEGER) IS NOT NULL, false)")
+    return f"""
+ident AS (SELECT source_file, line_no, min(arrived_at) AS arrived_at, arg_min(line, arrived_at) AS line
+          FROM ad_log_lines WHERE starts_with(source_file, 'test/') GROUP BY source_file, line_no),
+sp AS (SELECT *, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS a FROM ident),
+ty AS (SELECT source_file, line_no, arrived_at, {test_fields_sql()},
+              (len(a) = 10 OR (len(a) = 12 AND {off} = 2)) AND {ok(4)} AND {ok(5)} AS shape_ok FROM sp),
+valid AS (SELECT source_file, line_no, arrived_at, {", ".join(LOG_COLUMNS[2:])} FROM ty
+          WHERE shape_ok AND depth >= 1 AND position >= 1 AND position <= depth)"""

@@ -9,7 +9,8 @@ from adpulse.columns import IDENTIFIERS, LOG_COLUMNS, LOOKUPS, RATED_COLUMNS
 from adpulse.operators import delivery, quality, reports, sketches
 from adpulse.operators import enrich as enr
 from adpulse.plans.preparation import rated_log
-from adpulse.plans.reference_sql import rate_sql, rated_ctes
+from adpulse.plans.reference_sql import (parsed_lines_sql, rate_sql, rated_ctes,
+                                         test_fields_sql, train_fields_sql)
 from adpulse.sources import lines as ln
 from adpulse.sources.tables import (read_ad_log, read_log_lines, read_lookup, read_lookups,
                                     read_unlabelled_log)
@@ -270,11 +271,17 @@ def scan_log_tsv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.scan_train_lines(read_log_lines(spark, data_dir))
 
 
+SCAN_LOG_TSV_SQL = f"SELECT {train_fields_sql()} FROM ({parsed_lines_sql('train/')})"
+
+
 def project_test_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered test-feed line as the ten named unlabelled columns."""
     return ln.scan_test_lines(read_log_lines(spark, data_dir))
 
 
+PROJECT_TEST_LOG_SQL = f"SELECT {test_fields_sql()} FROM ({parsed_lines_sql('test/')})"
+
+
 # ---------------------------------------------------------------- sketches and samples
 
 def approx_distinct_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

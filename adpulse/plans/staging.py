@@ -37,6 +37,11 @@ def committed_attempt(spark: SparkSession, folder: str):
     return f"{folder.rstrip('/')}/{name.strip()}" if name else None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def new_attempt(folder: str) -> str:
     return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
 

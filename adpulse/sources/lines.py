@@ -72,9 +72,19 @@ def scan_test_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of delivered text files as (source_file, line) rows; blank lines kept."""
-    return spark.read.text(path).select(F.input_file_name().alias("source_file"),
-                                        F.col("value").alias("line"))
+    """Raw lines of delivered text files as (source_file, line) rows; blank lines kept.
+
+    Only a line feed ends a line, so a carriage return before it stays in the text and is
+    dropped by the parser (exactly one), like any other trailing carriage return.
+    """
+    return (spark.read.option("lineSep", "\n").text(path)
+                 .select(F.input_file_name().alias("source_file"), F.col("value").alias("line")))
+
+
+def write_text_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Deliver the ``line`` column as newline-terminated text files."""
+    (lines.select("line").write.mode("overwrite" if overwrite else "errorifexists")
+          .option("lineSep", "\n").text(path))
 
 
 def read_log_tsv(spark: SparkSession, path: str) -> DataFrame:
