@@ -156,3 +156,37 @@ def quarantine_invalid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
     tagged.write.partitionBy("status").parquet(path)
     return (spark.read.parquet(path).where(F.col("status") == "quarantined")
                  .select(*LOG_COLUMNS, "reasons"))
+
+
+# ---------------------------------------------------------------- the whole pipeline
+
+def build_rated_log(spark: SparkSession, log_path: str, lookup_paths: dict, root: str,
+                    n: int = DEFAULT_N) -> DataFrame:
+    """Stages one and two with restart semantics: a stage whose output is committed is
+    reused, an interrupted one is redone in a fresh attempt; returns the rated log."""
+    prepare_stage(spark, log_path, lookup_paths, f"{root}/enriched", n, mode="reuse")
+    rate_stage(spark, f"{root}/enriched", f"{root}/rated", mode="reuse")
+    return read_rated(spark, f"{root}/rated")
+
+
+def run_pipeline(spark: SparkSession, log_path: str, lookup_paths: dict, root: str,
+                 n: int = DEFAULT_N):
+    """Raw training files and lookups -> enriched log (CSV) -> rated log (TSV) ->
+    training set (Parquet), cross-validated forest and scored rated rows.
+
+    Returns ``(scored, cv_rmse)``; the mean five-fold RMSE is also written under
+    ``root/model/metrics``.
+    """
+    from adpulse.plans.model_jobs import ModelRun, train_and_score
+    rated = build_rated_log(spark, log_path, lookup_paths, root, n)
+    run = ModelRun(spark, rated=rated, out_dir=f"{root}/model")
+    scored = train_and_score(run)
+    return scored, run.cv_rmse
+
+
+def ctr_model_end_to_end_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """All three stages from the delivered training lines and lookups to scored rows."""
+    root = work_folder(spark, "pipeline")
+    log_path, lookup_paths = deliver_inputs(spark, data_dir, f"{root}/inputs")
+    scored, _ = run_pipeline(spark, log_path, lookup_paths, root, n)
+    return scored

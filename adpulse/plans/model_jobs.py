@@ -88,11 +88,11 @@ def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 class ModelRun:
     """The encoded rated log, its exported training set and the fitted models."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, n: int = DEFAULT_N, numeric=(),
-                 out_dir: str = None):
+    def __init__(self, spark: SparkSession, data_dir: str = None, n: int = DEFAULT_N, numeric=(),
+                 out_dir: str = None, rated: DataFrame = None):
         self.spark = spark
         self.root = out_dir or work_folder(spark, "model")
-        self.rated = rated_table(spark, data_dir, n)
+        self.rated = rated if rated is not None else rated_table(spark, data_dir, n)
         prepared = self.rated
         if numeric:
             prepared = prepared.fillna(0.0, subset=list(numeric)).withColumn(
@@ -243,3 +243,14 @@ def score_unlabelled_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = enr.enrich(read_unlabelled_log(spark, data_dir), read_lookups(spark, data_dir))
     scored = model.transform(run.encoder.transform(rows))
     return scored.select(*UNLABELLED_COLUMNS, "gender", "age", "prediction")
+
+
+def fit_and_save_pipeline(spark: SparkSession, data_dir: str, path: str,
+                          n: int = DEFAULT_N) -> str:
+    """Fit the encoder and the default forest on the rated log and save both as one
+    ``PipelineModel`` at ``path``, for scoring elsewhere without refitting."""
+    from pyspark.ml import PipelineModel
+    run = ModelRun(spark, data_dir, n)
+    rf_model = m.forest().fit(run.labelled())
+    PipelineModel(stages=list(run.encoder.stages) + [rf_model]).save(path)
+    return path

@@ -46,8 +46,9 @@ def enriched_ctes(n: int = 25_000) -> str:
     return top_pairs_ctes(n) + f",\nenriched AS ({enrich_join_sql('kept', cols)})"
 
 
-def rated_ctes(n: int = 25_000) -> str:
-    parts = [enriched_ctes(n)]
+def rated_ctes(n: int = 25_000, enriched: str = None) -> str:
+    """CTEs ending in ``rated``; ``enriched`` replaces the CTEs defining ``enriched``."""
+    parts = [enriched if enriched is not None else enriched_ctes(n)]
     joins, cols = [], []
     for i, x in enumerate(IDENTIFIERS):
         parts.append(f"r{i} AS (SELECT {x} AS k, {rate_sql('sum(click)', 'sum(impression)')} AS rate "
