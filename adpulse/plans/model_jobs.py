@@ -17,6 +17,7 @@ from adpulse.operators import model as m
 from adpulse.operators.ranking import dense_rank_within
 from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, rated_log
+from adpulse.plans.reference_sql import rated_ctes as rated_ctes_sql
 from adpulse.plans.staging import work_folder
 from adpulse.sources.tables import read_ad_log, read_lookups, read_unlabelled_log
 
@@ -254,3 +255,64 @@ def fit_and_save_pipeline(spark: SparkSession, data_dir: str, path: str,
     rf_model = m.forest().fit(run.labelled())
     PipelineModel(stages=list(run.encoder.stages) + [rf_model]).save(path)
     return path
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _vocab_ctes(columns) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"v_{c} AS (SELECT value, CAST(row_number() OVER (ORDER BY n DESC, value ASC) - 1 AS INTEGER) AS r "
+                     f"FROM (SELECT {c} AS value, count(*) AS n FROM rated WHERE {c} IS NOT NULL GROUP BY {c}))")
+        parts.append(f"k_{c} AS (SELECT CAST(count(*) AS INTEGER) AS k FROM v_{c})")
+    return ",\n".join(parts)
+
+
+def _vocab_joins(columns) -> str:
+    return " ".join(f"LEFT JOIN v_{c} ON x.{c} = v_{c}.value CROSS JOIN k_{c}" for c in columns)
+
+
+INDEX_CATEGORIES_SQL = f"""
+WITH {rated_ctes_sql()},
+u AS ({" UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value FROM rated" for c in CATEGORICAL_COLUMNS)})
+SELECT "column", value, count(*) AS rows,
+       (row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value ASC) - 1)::DOUBLE AS idx
+FROM u WHERE value IS NOT NULL GROUP BY "column", value"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {rated_ctes_sql()}, {_vocab_ctes(['user_id'])}
+SELECT x.user_id AS value, k_user_id.k AS width, v_user_id.r AS active
+FROM rated x {_vocab_joins(['user_id'])}"""
+
+ENCODE_CATEGORICALS_SQL = f"""
+WITH {rated_ctes_sql()}, {_vocab_ctes(['user_id', 'ad_id'])}
+SELECT x.user_id, coalesce(v_user_id.r, k_user_id.k)::DOUBLE AS user_id_idx, v_user_id.r AS user_id_active,
+       k_user_id.k AS user_id_width,
+       x.ad_id, coalesce(v_ad_id.r, k_ad_id.k)::DOUBLE AS ad_id_idx, v_ad_id.r AS ad_id_active,
+       k_ad_id.k AS ad_id_width
+FROM rated x {_vocab_joins(['user_id', 'ad_id'])}"""
+
+
+def _offsets(blocks) -> list:
+    out, acc = [], []
+    for c in blocks:
+        out.append(" + ".join(acc) if acc else "0")
+        acc.append(f"k_{c}.k")
+    return out
+
+
+_ACTIVE = "list_filter([" + ", ".join(
+    f"({o}) + v_{c}.r" for o, c in zip(_offsets(ASSEMBLED_BLOCKS), ASSEMBLED_BLOCKS)) + "], lambda p: p IS NOT NULL)"
+_WIDTH = "(" + " + ".join(f"k_{c}.k" for c in ASSEMBLED_BLOCKS) + ")"
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {rated_ctes_sql()}, {_vocab_ctes(ASSEMBLED_BLOCKS)}
+SELECT {", ".join("x." + c for c in ASSEMBLED_BLOCKS)}, CAST({_WIDTH} AS INTEGER) AS features_width,
+       CAST({_ACTIVE} AS INTEGER[]) AS active
+FROM rated x {_vocab_joins(ASSEMBLED_BLOCKS)}"""
+
+EXPORT_TRAINING_SET_SQL = f"""
+WITH {rated_ctes_sql()}, {_vocab_ctes(ASSEMBLED_BLOCKS)}
+SELECT CAST({_WIDTH} AS INTEGER) AS features_width, CAST({_ACTIVE} AS INTEGER[]) AS active,
+       list_transform({_ACTIVE}, lambda p: 1.0::DOUBLE) AS active_values, x.pair_rate_norm::DOUBLE AS label
+FROM rated x {_vocab_joins(ASSEMBLED_BLOCKS)}"""
