@@ -6,10 +6,9 @@ from adpulse.columns import IDENTIFIERS, PAIR_KEYS
 from adpulse.operators.pairs import count_pairs
 from adpulse.operators.rates import click_totals
 
-# Relative standard deviation of the HyperLogLog++ counters.  At 0.5% a 2% bound is four
-# standard deviations; per-ad reach uses 1%, putting a 5% bound at five.
+# Relative standard deviation of the HyperLogLog++ counters: at 0.5% a 2% bound is four
+# standard deviations.
 DISTINCT_RSD = 0.005
-REACH_RSD = 0.01
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
@@ -17,23 +16,35 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_counts(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Distinct non-NULL values of each identifier and of (ad, query) pairs with neither
-    part NULL, estimated in one pass."""
+    part NULL, estimated in one pass.
+
+    Rows are unpivoted into ``(target, value)`` entries and one HyperLogLog++ sketch is
+    kept per target; a pair is encoded as the JSON of its two ids, which is unambiguous.
+    (Nine sketches side by side in one row would make a buffer too wide for generated
+    code.)
+    """
     pair = F.when(F.col("ad_id").isNotNull() & F.col("query_id").isNotNull(),
-                  F.struct(*PAIR_KEYS))
-    aggs = [F.approx_count_distinct(x, rsd).alias(x) for x in IDENTIFIERS]
-    aggs.append(F.approx_count_distinct(pair, rsd).alias("ad_id,query_id"))
-    row = log.agg(*aggs)
-    targets = IDENTIFIERS + ["ad_id,query_id"]
-    entries = [F.struct(F.lit(t).alias("target"), F.col(f"`{t}`").cast("bigint").alias("distinct_estimate"))
-               for t in targets]
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-
-
-def approx_users_per_ad(log: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Per ad: exact rows and an estimate of distinct non-NULL users."""
-    return log.groupBy("ad_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate"))
+                  F.to_json(F.struct(*PAIR_KEYS)))
+    entries = [F.struct(F.lit(x).alias("target"), F.col(x).alias("value")) for x in IDENTIFIERS]
+    entries.append(F.struct(F.lit("ad_id,query_id").alias("target"), pair.alias("value")))
+    long = log.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return long.groupBy("target").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+
+
+def approx_users_per_ad(log: DataFrame, rsd: float = None) -> DataFrame:
+    """Per ad: rows and the number of distinct non-NULL users it reached.
+
+    By default the reach is counted exactly: Spark plans ``count(DISTINCT user_id)`` per
+    ad as a partial aggregate on (ad, user) - duplicates of a hot pair combine map-side -
+    followed by a count per ad, with no per-group sketch in memory.  A HyperLogLog++
+    sketch per ad needs about 16 KB per ad and task at 1% error, more than the distinct
+    pairs cost; pass ``rsd`` to use one anyway.
+    """
+    users = (F.count_distinct("user_id") if rsd is None
+             else F.approx_count_distinct("user_id", rsd))
+    return log.groupBy("ad_id").agg(F.count(F.lit(1)).alias("rows"),
+                                    users.cast("bigint").alias("users_estimate"))
 
 
 def heavy_pairs(log: DataFrame, share: float = 0.001) -> DataFrame:
