@@ -77,24 +77,24 @@ def dedupe_rows(log: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
 
 
 def lookup_key_audit(lookups: dict) -> DataFrame:
-    """Per lookup: rows, NULL keys, distinct keys, repeated keys and conflicting keys."""
+    """Per lookup: rows, NULL keys, distinct keys, repeated keys and conflicting keys.
+
+    One chain per lookup: distinct versions (key plus payload, NULL equal to NULL), then
+    one row per key with its rows and versions, then one aggregate over the keys.
+    """
     out = None
     for name, (key, payload) in LOOKUPS.items():
-        lk = lookups[name]
-        versions = lk.groupBy(key, *payload).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = (versions.where(F.col(key).isNotNull())
-                           .groupBy(key)
-                           .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
-        key_stats = per_key.agg(
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("_versions") > 1).alias("conflicting_keys"))
-        row_stats = lk.agg(F.count(F.lit(1)).alias("rows"),
-                           F.count_if(F.col(key).isNull()).alias("null_keys"))
-        one = (row_stats.select(F.lit(name).alias("lookup"), "rows", "null_keys",
-                                key_stats.select("distinct_keys").scalar().alias("distinct_keys"),
-                                key_stats.select("repeated_keys").scalar().alias("repeated_keys"),
-                                key_stats.select("conflicting_keys").scalar().alias("conflicting_keys")))
+        versions = lookups[name].groupBy(key, *payload).agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = versions.groupBy(key).agg(F.sum("_copies").alias("_rows"),
+                                            F.count(F.lit(1)).alias("_versions"))
+        has_key = F.col(key).isNotNull()
+        one = per_key.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(~has_key, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
+            F.count_if(has_key).alias("distinct_keys"),
+            F.count_if(has_key & (F.col("_rows") > 1)).alias("repeated_keys"),
+            F.count_if(has_key & (F.col("_versions") > 1)).alias("conflicting_keys"))
+        one = one.select(F.lit(name).alias("lookup"), *one.columns)
         out = one if out is None else out.unionByName(one)
     return out
 

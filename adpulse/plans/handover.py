@@ -190,3 +190,22 @@ def ctr_model_end_to_end_job(spark: SparkSession, data_dir: str, n: int = DEFAUL
     log_path, lookup_paths = deliver_inputs(spark, data_dir, f"{root}/inputs")
     scored, _ = run_pipeline(spark, log_path, lookup_paths, root, n)
     return scored
+
+
+SCAN_LOOKUP_TSV_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS lookup, {k} AS key, {t} AS tokens, NULL::VARCHAR AS gender, NULL::INTEGER AS age FROM {t}"
+     for t, k in [("query_tokens", "query_id"), ("keyword_tokens", "keyword_id"),
+                  ("title_tokens", "title_id"), ("description_tokens", "description_id")]]
+    + ["SELECT 'user_profile', user_id, NULL, gender, age FROM user_profile"])
+
+_REASONS_SQL = "list_filter([" + ", ".join(
+    f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in [
+        ("null_click", "click IS NULL"), ("null_impression", "impression IS NULL"),
+        ("null_depth", "depth IS NULL"), ("null_position", "position IS NULL"),
+        ("negative_count", "click < 0 OR impression < 0"),
+        ("click_over_impression", "click > impression"), ("bad_depth", "depth < 1"),
+        ("bad_position", "position < 1 OR position > depth")]) + "], lambda r: r IS NOT NULL)"
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT * FROM (SELECT {', '.join(LOG_COLUMNS)}, {_REASONS_SQL} AS reasons FROM ad_log)
+WHERE len(reasons) > 0"""

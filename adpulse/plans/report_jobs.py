@@ -294,6 +294,10 @@ def approx_users_per_ad_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_users_per_ad(read_ad_log(spark, data_dir))
 
 
+APPROX_USERS_PER_AD_SQL = """
+SELECT ad_id, count(*) AS rows, count(DISTINCT user_id) AS users_estimate FROM ad_log GROUP BY ad_id"""
+
+
 def approx_heavy_pairs_job(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Pairs holding at least a given share of log rows."""
     return sketches.heavy_pairs(read_ad_log(spark, data_dir), share)
