@@ -6,7 +6,6 @@ and scoring read files instead of re-running the preparation.
 """
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -90,11 +89,17 @@ class ModelRun:
     """The encoded rated log, its exported training set and the fitted models."""
 
     def __init__(self, spark: SparkSession, data_dir: str = None, n: int = DEFAULT_N, numeric=(),
-                 out_dir: str = None, rated: DataFrame = None):
+                 out_dir: str = None, rated: DataFrame = None, max_levels: int = None):
+        """``max_levels`` (off by default) keeps only that many most frequent values per
+        categorical column and sends the rest to the all-zero slot, bounding the
+        vocabularies held by the driver and the width of the feature vector."""
         self.spark = spark
         self.root = out_dir or work_folder(spark, "model")
         self.rated = rated if rated is not None else rated_table(spark, data_dir, n)
         prepared = self.rated
+        if max_levels:
+            for c in CATEGORICAL_COLUMNS:
+                prepared = m.cap_rare_levels(prepared, c, max_levels)
         if numeric:
             prepared = prepared.fillna(0.0, subset=list(numeric)).withColumn(
                 "age", F.coalesce(F.col("age"), F.lit(0)))

@@ -8,11 +8,11 @@ result for DuckDB over the tables registered as views.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adpulse.columns import (ENRICHED_COLUMNS, IDENTIFIERS, LOG_COLUMNS, LOOKUPS,
-                             RATED_COLUMNS, RATED_SCHEMA)
+                             RATED_COLUMNS)
 from adpulse.operators import enrich as enr
 from adpulse.operators import pairs, rates
 from adpulse.plans.materialize import materialize
-from adpulse.plans.reference_sql import (LOG_LIST, enrich_join_sql, enriched_ctes, norm_sql,
+from adpulse.plans.reference_sql import (enrich_join_sql, enriched_ctes, norm_sql,
                                          rate_sql, rated_ctes, top_pairs_ctes)
 from adpulse.sources.tables import read_ad_log, read_lookup, read_lookups
 
@@ -217,7 +217,3 @@ ATTACH_KEY_RATE_SQL = f"""
 WITH r AS (SELECT ad_id AS k, {rate_sql('sum(click)', 'sum(impression)')} AS rate FROM ad_log GROUP BY ad_id)
 SELECT {", ".join("l." + c for c in LOG_COLUMNS)}, {norm_sql('r.rate', 'l')} AS rate_norm
 FROM ad_log l JOIN r ON l.ad_id IS NOT DISTINCT FROM r.k"""
-
-
-__all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_SQL")] + [
-    "enriched_log", "rated_log", "RATED_SCHEMA", "LOG_LIST"]

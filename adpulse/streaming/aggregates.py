@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions import click_rate, sort_key_asc
 from adpulse.operators.delivery import log_day
-from adpulse.plans.staging import committed_attempt, path_exists, publish
+from adpulse.plans.staging import committed_attempt, publish
 
 DEFAULT_LATENESS_DAYS = 3
 
@@ -124,7 +124,3 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return days.select("log_day", "on_time_lines", "clicks", "impressions",
                        click_rate(F.col("clicks"), F.col("impressions")).alias("click_rate"),
                        "late_lines")
-
-
-__all__ = ["pair_counts", "ad_totals", "top_n", "daily_totals", "start_snapshots",
-           "start_daily_totals", "read_snapshot", "daily_report", "with_click_rate", "path_exists"]

@@ -120,8 +120,3 @@ FROM t GROUP BY log_day"""
 STREAM_DEDUPE_DELIVERIES_SQL = """
 SELECT source_file, line_no, arg_min(line, arrived_at) AS line, min(arrived_at) AS arrived_at
 FROM ad_log_lines GROUP BY source_file, line_no"""
-
-
-__all__ = ["ingest_stream", "stream_ingest_log_lines", "stream_pair_counts", "stream_ad_rates",
-           "stream_top_pairs", "stream_daily_totals", "stream_dedupe_deliveries",
-           "stream_score_unlabelled", "F"] + [n for n in dir() if n.endswith("_SQL")]

@@ -4,7 +4,6 @@ import pytest
 
 from adpulse.operators import model as m
 from adpulse.plans import model_jobs as mj
-from adpulse.plans.preparation import rated_log
 from tests.oracle import assert_same, duck
 
 EXACT = [

@@ -1,5 +1,3 @@
-import math
-
 import pytest
 
 from adpulse.plans import report_jobs as rj
