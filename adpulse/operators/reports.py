@@ -1,7 +1,7 @@
 """Descriptive reports over the training log: position bias, advertisers, ads, users,
 demographics, lookup coverage and the label."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.columns import IDENTIFIERS, LOOKUPS
 from adpulse.functions import click_rate, sort_key_asc
@@ -137,3 +137,32 @@ def top_queries_with_tokens(log: DataFrame, query_tokens: DataFrame, k: int = 50
                            .select("_qid", "query_tokens"))
     joined = ranked.join(matched, F.col("query_id") == F.col("_qid"), "left")
     return joined.select("rank", "query_id", "impressions", "clicks", _rate(), "query_tokens")
+
+
+def _token_set(text: Column) -> Column:
+    """Distinct non-empty tokens of a ``|``-separated token text (a stray ``|`` ignored)."""
+    return F.array_distinct(F.filter(F.split(text, r"\|", -1), lambda t: t != ""))
+
+
+def keyword_overlap_ctr(log: DataFrame, query_tokens: DataFrame, keyword_tokens: DataFrame) -> DataFrame:
+    """Click rate by how the purchased keyword's tokens cover the search query's tokens.
+
+    Rows are joined null-safely to both token lookups (inner, as in enrichment); the match
+    class is ``unknown`` when either token text is NULL, ``empty`` when the query has no
+    tokens, ``none`` when no token is shared, ``full`` when every query token is in the
+    keyword and ``partial`` otherwise.
+    """
+    from adpulse.operators.enrich import attach_lookup
+    rows = attach_lookup(attach_lookup(log.select("query_id", "keyword_id", "click", "impression"),
+                                       query_tokens, "query_id", ["query_tokens"]),
+                         keyword_tokens, "keyword_id", ["keyword_tokens"])
+    q, k = _token_set(F.col("query_tokens")), _token_set(F.col("keyword_tokens"))
+    shared = F.size(F.array_intersect(q, k))
+    match = (F.when(F.col("query_tokens").isNull() | F.col("keyword_tokens").isNull(), "unknown")
+              .when(F.size(q) == 0, "empty")
+              .when(shared == 0, "none")
+              .when(shared == F.size(q), "full")
+              .otherwise("partial"))
+    return (rows.groupBy(match.alias("match"))
+                .agg(F.count(F.lit(1)).alias("rows"), *_sums())
+                .select("match", "rows", "clicks", "impressions", _rate()))

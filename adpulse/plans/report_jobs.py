@@ -311,3 +311,31 @@ HAVING count(*) >= 0.001 * (SELECT count(*) FROM ad_log)"""
 def approx_pair_rate_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the per-pair click rate."""
     return sketches.approx_pair_rate_quantiles(read_ad_log(spark, data_dir))
+
+
+def query_keyword_overlap_ctr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate by token overlap between the search query and the purchased keyword."""
+    return reports.keyword_overlap_ctr(read_ad_log(spark, data_dir),
+                                       read_lookup(spark, data_dir, "query_tokens"),
+                                       read_lookup(spark, data_dir, "keyword_tokens"))
+
+
+QUERY_KEYWORD_OVERLAP_CTR_SQL = f"""
+WITH j AS (
+  SELECT l.click, l.impression, q.query_tokens, k.keyword_tokens,
+         list_distinct(list_filter(string_split(q.query_tokens, '|'), lambda t: t <> '')) AS qs,
+         list_distinct(list_filter(string_split(k.keyword_tokens, '|'), lambda t: t <> '')) AS ks
+  FROM ad_log l
+  JOIN query_tokens q ON l.query_id IS NOT DISTINCT FROM q.query_id
+  JOIN keyword_tokens k ON l.keyword_id IS NOT DISTINCT FROM k.keyword_id),
+m AS (
+  SELECT *, CASE WHEN query_tokens IS NULL OR keyword_tokens IS NULL THEN 'unknown'
+                 WHEN len(qs) = 0 THEN 'empty'
+                 WHEN len(list_intersect(qs, ks)) = 0 THEN 'none'
+                 WHEN len(list_intersect(qs, ks)) = len(qs) THEN 'full'
+                 ELSE 'partial' END AS match
+  FROM j)
+SELECT match, count(*) AS rows, CAST(sum(click) AS BIGINT) AS clicks,
+       CAST(sum(impression) AS BIGINT) AS impressions,
+       {rate_sql('sum(click)', 'sum(impression)')} AS click_rate
+FROM m GROUP BY match"""

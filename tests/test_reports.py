@@ -21,6 +21,7 @@ CASES = [
     (rj.profile_conflicts_job, rj.PROFILE_CONFLICTS_SQL),
     (rj.file_arrival_report_job, rj.FILE_ARRIVAL_REPORT_SQL),
     (rj.approx_heavy_pairs_job, rj.APPROX_HEAVY_PAIRS_SQL),
+    (rj.query_keyword_overlap_ctr_job, rj.QUERY_KEYWORD_OVERLAP_CTR_SQL),
 ]
 
 
