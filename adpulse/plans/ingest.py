@@ -1,11 +1,12 @@
 """Idempotent ingestion of delivered lines into a typed table and a quarantine.
 
 Each identified line ``(source_file, line_no)`` lands exactly once in one folder,
-partitioned by ``status``: ``status=valid`` is the typed log, ``status=quarantined`` holds
-invalid lines with their text and a reason.  Every run first removes the identities
-already stored (a left-anti join on the key), so re-running over the same or overlapping
-deliveries - including after a run that stopped part-way through its commit - adds
-nothing twice.  One pass writes both outputs.
+partitioned by ``status`` and ``log_day``: ``status=valid`` is the typed log,
+``status=quarantined`` holds invalid lines with their text and a reason.  Every run first
+removes the identities already stored (a left-anti join on the key, reading only the
+stored ``log_day`` partitions of the days the new lines belong to), so
+re-running over the same or overlapping deliveries - including after a run that stopped
+part-way through its commit - adds nothing twice.  One pass writes both outputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,16 +30,30 @@ def tag_lines(lines: DataFrame, feed: str) -> DataFrame:
     prefix, parse, columns = FEEDS[feed]
     parsed = parse(delivery.identify(feed_lines(lines, prefix)))
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    return parsed.select(*KEY, "arrived_at", "line", *columns, "reason", status.alias("status"))
+    return parsed.select(*KEY, "arrived_at", "line", *columns, "reason",
+                         delivery.log_day(F.col("source_file")).alias("log_day"),
+                         status.alias("status"))
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, feed: str = "train") -> None:
     """Append the lines of ``feed`` not yet stored in ``table`` (valid or quarantined)."""
     tagged = tag_lines(lines, feed)
     if path_exists(spark, table):
-        stored = spark.read.parquet(table).select(*KEY)
-        tagged = tagged.join(stored, KEY, "left_anti")
-    tagged.write.mode("append").partitionBy("status").parquet(table)
+        # The days a batch touches are few (the log-day span is fixed), so they become a
+        # partition filter and the anti-join reads only those days of the stored table.
+        days = [r[0] for r in feed_lines(lines, FEEDS[feed][0])
+                .select(delivery.log_day(F.col("source_file"))).distinct().collect()]
+        known = [d for d in days if d is not None]
+        in_days = F.col("log_day").isin(known) if known else F.lit(False)
+        if len(known) < len(days):
+            in_days = in_days | F.col("log_day").isNull()
+        stored = spark.read.parquet(table).where(in_days).select(
+            *[F.col(k).alias(f"_stored_{k}") for k in KEY], F.col("log_day").alias("_stored_day"))
+        cond = ((F.col("log_day").eqNullSafe(F.col("_stored_day")))
+                & (F.col("source_file") == F.col("_stored_source_file"))
+                & (F.col("line_no") == F.col("_stored_line_no")))
+        tagged = tagged.join(stored, cond, "left_anti")
+    tagged.write.mode("append").partitionBy("status", "log_day").parquet(table)
 
 
 def read_valid(spark: SparkSession, table: str, feed: str = "train") -> DataFrame:

@@ -60,7 +60,7 @@ def silver_schema(feed: str = "train") -> T.StructType:
     fields = [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
               T.StructField("arrived_at", T.TimestampType())]
     typed = LOG_SCHEMA if feed == "train" else UNLABELLED_SCHEMA
-    return T.StructType(fields + typed.fields)
+    return T.StructType(fields + typed.fields + [T.StructField("log_day", T.DateType())])
 
 
 def read_valid_stream(spark: SparkSession, table: str, feed: str = "train",
@@ -74,6 +74,8 @@ def read_valid_stream(spark: SparkSession, table: str, feed: str = "train",
 
 def read_valid_table(spark: SparkSession, table: str, feed: str = "train") -> DataFrame:
     path = f"{table.rstrip('/')}/status=valid"
+    schema = silver_schema(feed)
+    columns = [f.name for f in schema.fields if f.name != "log_day"]
     if not path_exists(spark, path):
-        return spark.createDataFrame([], silver_schema(feed))
-    return spark.read.schema(silver_schema(feed)).parquet(path)
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
