@@ -14,6 +14,7 @@ from adpulse.columns import (ENRICHED_COLUMNS, ENRICHED_SCHEMA, LOG_COLUMNS, LOG
                              LOOKUP_SCHEMAS, RATED_COLUMNS, RATED_SCHEMA)
 from adpulse.operators import enrich as enr
 from adpulse.operators import pairs, quality, rates, sketches
+from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, enriched_log, rated_log
 from adpulse.plans.reference_sql import (enrich_join_sql, parsed_lines_sql, top_pairs_ctes,
                                          train_fields_sql)
@@ -55,7 +56,10 @@ def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def rate_stage(spark: SparkSession, enriched_folder: str, out: str, mode: str = "error") -> str:
     """Committed enriched log -> committed rated log (TSV with header)."""
     def write(path):
-        rows = read_enriched(spark, enriched_folder)
+        # The rates read the rows ten times (nine aggregates and the rows themselves), so
+        # the text hand-over is parsed once into a columnar copy whose scans read only the
+        # columns each aggregate needs.
+        rows = materialize(spark, read_enriched(spark, enriched_folder), "enriched_columnar")
         text.write_tsv(rates.rate_rows(rows).select(*RATED_COLUMNS), path)
     return run_stage(spark, out, write, mode)
 
