@@ -6,6 +6,7 @@ and scoring read files instead of re-running the preparation.
 """
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -202,10 +203,11 @@ def grid_search_job(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
         "num_trees int, max_depth int, avg_rmse double, chosen boolean")
 
 
-def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
-    """A one-row JSON report next to the outputs."""
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1) \
-         .write.mode("overwrite").text(f"{folder}/metrics")
+def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> str:
+    """A one-row JSON report next to the outputs, in a fresh folder per run."""
+    path = f"{folder}/metrics/run-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(path)
+    return path
 
 
 def train_and_score(run: ModelRun) -> DataFrame:

@@ -1,14 +1,16 @@
 """Stage outputs that are either complete or ignored.
 
 A stage writes into a fresh ``attempt-<id>`` folder under its output folder.  Only after
-Spark has committed every file does the stage publish a small ``_COMMITTED`` file naming
-that attempt (written under a temporary name, then renamed).  Readers resolve the
-committed attempt and never look at other attempts, so a run that stopped mid-write
-leaves an attempt nobody reads; the next run starts a new attempt and publishes it.
+Spark has committed every file does the stage publish a small marker file naming that
+attempt (written under a temporary name, then renamed to ``_COMMITTED-<time>-<id>``).
+Readers resolve the newest marker and never look at other attempts, so a run that stopped
+mid-write leaves an attempt nobody reads; the next run starts a new attempt and publishes
+it.  Nothing is deleted: older markers and attempts simply stop being read.
 File operations go through Hadoop's FileSystem API, so the same code works on HDFS and
 object stores as on a local disk.
 """
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,11 +24,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_attempt(spark: SparkSession, folder: str):
-    """Path of the committed attempt of ``folder``, or None if there is none."""
-    fs, p = _fs(spark, folder.rstrip("/") + "/" + MARKER)
+def _markers(spark: SparkSession, folder: str):
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
+        return fs, []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return fs, sorted(n for n in names if n.startswith(MARKER + "-"))
+
+
+def committed_attempt(spark: SparkSession, folder: str):
+    """Path of the newest committed attempt of ``folder``, or None if there is none."""
+    fs, markers = _markers(spark, folder)
+    if not markers:
         return None
+    _, p = _fs(spark, f"{folder.rstrip('/')}/{markers[-1]}")
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -47,7 +58,7 @@ def new_attempt(folder: str) -> str:
 
 
 def publish(spark: SparkSession, folder: str, attempt_path: str) -> None:
-    """Mark ``attempt_path`` as the complete output of ``folder``."""
+    """Mark ``attempt_path`` as the complete output of ``folder`` (the newest marker wins)."""
     name = attempt_path.rstrip("/").rsplit("/", 1)[1]
     fs, tmp = _fs(spark, f"{folder.rstrip('/')}/_committing-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
@@ -55,9 +66,8 @@ def publish(spark: SparkSession, folder: str, attempt_path: str) -> None:
         out.write(bytearray((name + "\n").encode("utf-8")))
     finally:
         out.close()
-    _, final = _fs(spark, folder.rstrip("/") + "/" + MARKER)
-    if fs.exists(final):
-        fs.delete(final, False)
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _, final = _fs(spark, f"{folder.rstrip('/')}/{MARKER}-{stamp}")
     if not fs.rename(tmp, final):
         raise IOError(f"could not publish {attempt_path}")
 

@@ -3,10 +3,12 @@
 Totals live in Spark's state store (checkpointed with the query), so each valid line is
 counted exactly once across batches and restarts.  After every batch ``foreachBatch``
 publishes the complete result as a new snapshot folder named by the batch id and points
-the table's commit marker at it, so readers always see a whole snapshot and a replayed
-batch rewrites the same snapshot.
+a new commit marker at it, so readers always see a whole snapshot and a replayed batch
+publishes the same values again.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +20,10 @@ DEFAULT_LATENESS_DAYS = 3
 
 
 def _publish_snapshot(spark: SparkSession, folder: str, df: DataFrame, batch_id: int) -> None:
-    path = f"{folder.rstrip('/')}/attempt-batch-{batch_id:012d}"
-    df.write.mode("overwrite").parquet(path)
+    """Write the batch's snapshot into a fresh folder and publish it; a replayed batch
+    writes the same values again under a new folder."""
+    path = f"{folder.rstrip('/')}/attempt-batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     publish(spark, folder, path)
 
 
