@@ -195,8 +195,19 @@ def grid_search(data: DataFrame, grid=None):
 
 
 def grid_search_job(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
-    """Every grid candidate's mean five-fold RMSE; the lowest is chosen."""
-    rows, _ = grid_search(ModelRun(spark, data_dir).labelled(), grid)
+    """Every grid candidate's mean five-fold RMSE; the lowest is chosen.
+
+    The folds are drawn once (fixed seed) and shared by all candidates; no candidate is
+    refit on all rows, since only the cross-validated scores are reported.
+    """
+    run = ModelRun(spark, data_dir)
+    data = materialize(spark, run.labelled().withColumn("_fold", m.random_fold()), "grid_folds")
+    candidates = grid or [(m.DEFAULT_TREES, m.DEFAULT_DEPTH)]
+    rows = []
+    for trees, depth in candidates:
+        per_fold = m.fold_rmse(k_fold(data, F.col("_fold"), m.forest(trees, depth)), "fold")
+        mean = per_fold.agg(F.avg("rmse")).first()[0]
+        rows.append((int(trees), int(depth), float(mean)))
     best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
     return spark.createDataFrame(
         [(t, d, r, i == best) for i, (t, d, r) in enumerate(rows)],
