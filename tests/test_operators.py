@@ -117,3 +117,12 @@ def test_whole_number_parsing(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.v for r in df.select("t", whole_number(F.col("t")).alias("v")).collect()}
     assert got == cases
+
+
+def test_rare_levels_are_capped_to_the_most_frequent(spark):
+    from adpulse.operators.model import cap_rare_levels
+    # made up for the test: values with counts 5, 3, 3, 1 and a NULL
+    rows = [("a",)] * 5 + [("b",)] * 3 + [("c",)] * 3 + [("d",), (None,)]
+    df = spark.createDataFrame(rows, "v string")
+    got = sorted((r.v or "~") for r in cap_rare_levels(df, "v", 2).collect())
+    assert got == sorted(["a"] * 5 + ["b"] * 3 + ["~"] * 5)
