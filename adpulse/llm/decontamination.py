@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.texts import NOT_SPACE, map_texts
+from adpulse.llm.texts import NOT_SPACE, distinct, map_texts
 from adpulse.sources.tables import read_table
 
 Q = 8
@@ -105,7 +105,7 @@ class ItemIndex:
         # of those, count each q-gram of the item once
         near = np.minimum(np.searchsorted(region, key), max(len(region) - 1, 0))
         real = region[near] == key if len(region) else np.zeros(len(key), bool)
-        once = np.unique(near[real] << 32 | np.tile(self.place[hit], 2)[real]) >> 32
+        once = distinct(near[real] << 32 | np.tile(self.place[hit], 2)[real]) >> 32
         region = region[np.bincount(once, minlength=len(region)) >= self.bound[region >> 34]]
         found = {}
         for key in region.tolist():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
-from adpulse.llm.texts import hash_shingles, hash_words, list_array, map_texts, mix
+from adpulse.llm.texts import distinct, hash_shingles, hash_words, list_array, map_texts, mix
 from adpulse.plans.materialize import materialize
 from adpulse.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def shingle_sets(docs: list[bytes], size: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each document."""
     words, _, _, bounds, _ = hash_words(docs)
     shingles, bounds = hash_shingles(words, bounds, size)
-    return [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
+    return [distinct(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:

@@ -7,6 +7,7 @@ many short ones.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values (by sorting: faster here than numpy's hash table)."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
+EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE_VALUES = EXACT_VALUES.copy()
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]  # A-Z count as a-z
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -46,6 +56,23 @@ def _power_tables(n: int):
     return _powers
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hash the bytes ``data[starts[i]:ends[i]]`` of sorted runs that do not overlap.
+
+    ``values`` gives each byte its number; bytes between runs must not matter or count 0.
+    """
+    out, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        to = max(int(np.searchsorted(ends, first + SLICE_BYTES)), at + 1)
+        s, part = starts[at:to] - first, data[first:ends[to - 1]]
+        power, inverse = _power_tables(len(part))
+        total = np.add.reduceat(values[part] * power[:len(part)], s)
+        out[at:to] = mix(total * inverse[s] + (ends[at:to] - starts[at:to]).astype(np.uint64) * _ODD)
+        at = to
+    return out
+
+
 def hash_words(docs: list[bytes], word_bytes: np.ndarray = NOT_SPACE):
     """Hash every word of every document, A-Z lower-cased.
 
@@ -54,30 +81,10 @@ def hash_words(docs: list[bytes], word_bytes: np.ndarray = NOT_SPACE):
     documents joined by line feeds.
     """
     data = np.frombuffer(b"\n".join(docs) + b"\n", dtype=np.uint8)
-    values = np.where(word_bytes, _BYTE_VALUES, np.uint64(0))
-    hashes, starts, ends, at = [], [], [], 0
-    while at < len(data):
-        to = min(at + SLICE_BYTES, len(data))
-        while to < len(data) and word_bytes[data[to - 1]]:
-            gap = np.flatnonzero(~word_bytes[data[to:to + 4096]])
-            to = to + gap[0] + 1 if len(gap) else min(to + 4096, len(data))
-        part = data[at:to]
-        inside = np.zeros(len(part) + 2, np.int8)
-        inside[1:-1] = word_bytes[part]
-        edges = np.flatnonzero(np.diff(inside))
-        s, e = edges[::2], edges[1::2]
-        if len(s):
-            power, inverse = _power_tables(len(part))
-            total = np.add.reduceat(values[part] * power[:len(part)], s)
-            hashes.append(mix(total * inverse[s] + (e - s).astype(np.uint64) * _ODD))
-            starts.append(s + at)
-            ends.append(e + at)
-        at = to
-    starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-    ends = np.concatenate(ends) if ends else np.zeros(0, np.int64)
-    hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    firsts = np.cumsum([0, *(len(d) + 1 for d in docs)])
-    return hashes, starts, ends, np.searchsorted(starts, firsts), data
+    edges = np.flatnonzero(np.diff(word_bytes[data].view(np.int8), prepend=np.int8(0)))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = hash_runs(data, starts, ends, np.where(word_bytes, BYTE_VALUES, np.uint64(0)))
+    return hashes, starts, ends, np.searchsorted(starts, np.cumsum([0, *(len(d) + 1 for d in docs)])), data
 
 
 def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int):
@@ -101,6 +108,15 @@ def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int):
     return mix(total), new
 
 
+def blocks(texts: pa.Array):
+    """Cut a binary column into runs of about two megabytes: (first row, end row, texts)."""
+    length = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    block = (np.cumsum(length) - length) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)] if len(texts) else [0]
+    for a, b in zip(cuts, cuts[1:]):
+        yield a, b, [t or b"" for t in texts[a:b].to_pylist()]
+
+
 def map_texts(df: DataFrame, keys: list[str], text: str, function, schema: str) -> DataFrame:
     """Apply ``function(keys, docs) -> columns`` to blocks of about two megabytes of text.
 
@@ -112,12 +128,8 @@ def map_texts(df: DataFrame, keys: list[str], text: str, function, schema: str)
     def run(batches):
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:-1]]
-            docs = batch.column(len(columns))
-            length = pa.compute.binary_length(docs).fill_null(0).to_numpy(zero_copy_only=False)
-            block = (np.cumsum(length) - length) // BLOCK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(docs)] if len(docs) else [0]
-            for a, b in zip(cuts, cuts[1:]):
-                out = function([c[a:b] for c in columns], [d or b"" for d in docs[a:b].to_pylist()])
+            for a, b, docs in blocks(batch.column(len(columns))):
+                out = function([c[a:b] for c in columns], docs)
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x) for x in out], names=names)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.sampling import HELD_OUT_FOLD, bounded_sample, fold
-from adpulse.llm.texts import LETTERS, _BYTE_VALUES, hash_words, list_array, map_texts, mix
+from adpulse.llm.texts import BYTE_VALUES, LETTERS, hash_words, list_array, map_texts, mix
 from adpulse.plans.materialize import materialize
 from adpulse.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def word_patterns(docs: list[bytes]):
     found, owners = [words[length >= 3]], [doc[length >= 3]]
     total = np.zeros(len(words), np.uint64)
     for k in range(max(PREFIXES)):
-        total = (total + _BYTE_VALUES[data[np.minimum(starts + k, len(data) - 1)]]) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total + BYTE_VALUES[data[np.minimum(starts + k, len(data) - 1)]]) * np.uint64(0x9E3779B97F4A7C15)
         if k + 1 in PREFIXES:
             found.append(mix(total[length > k + 1] + np.uint64(k + 1)))
             owners.append(doc[length > k + 1])
