@@ -21,8 +21,9 @@ from adpulse.llm.texts import distinct, hash_shingles, hash_words, list_array, m
 from adpulse.plans.materialize import materialize
 from adpulse.sources.tables import read_table
 
-#: 44 bands of 8 bins miss a pair of similarity 0.85 less than once in a million.
-BANDS, ROWS = 44, 8
+#: 32 bands of 6 bins miss a pair of similarity 0.85 less than once in a million, and one of
+#: similarity 0.8 once in ten thousand.
+BANDS, ROWS = 32, 6
 #: Shingles compared in one task; larger families are dealt out as pairs of parts.
 PART_SHINGLES = 2_000_000
 
