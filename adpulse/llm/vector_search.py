@@ -43,13 +43,14 @@ class CoverTree:
             order.extend(rows.tolist())
         else:
             nearest, owner, centres = np.full(len(rows), np.inf), np.zeros(len(rows), np.int64), []
-            while nearest.max() > radius / SHRINK:
+            own, length = points[rows], (points[rows] ** 2).sum(axis=1)
+            while nearest.max() > radius / SHRINK and len(centres) <= len(rows) / LEAF * 2:
                 pick = int(away.argmin() if not centres else nearest.argmax())
-                gap = np.sqrt(((points[rows] - points[rows[pick]]) ** 2).sum(axis=1))
+                gap = np.sqrt(np.maximum(length + length[pick] - 2 * (own @ own[pick]), 0))
                 owner[gap < nearest] = len(centres)
                 nearest = np.minimum(nearest, gap)
                 centres.append(rows[pick])
-            if len(centres) > len(rows) / 4:  # too spread out for a level of its own
+            if len(centres) > len(rows) / LEAF * 2:  # too spread out for a level of its own
                 order.extend(rows.tolist())
             else:
                 children = [self._grow(points, rows[owner == k], order, c) for k, c in enumerate(centres)]
