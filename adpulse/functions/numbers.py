@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # A whole number: optional minus, ASCII digits, surrounding spaces allowed.
-WHOLE_NUMBER_PATTERN = r"^ *-?[0-9]+ *$"
+WHOLE_NUMBER_PATTERN = r"^ *-?[0-9]+ *\z"
 
 
 def whole_number(text: Column) -> Column:

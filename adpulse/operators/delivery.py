@@ -118,8 +118,8 @@ def malformed_line_report(lines: DataFrame) -> DataFrame:
 
 
 def log_day(source_file: Column) -> Column:
-    """The date after ``day=`` in a delivered path."""
-    return F.to_date(F.regexp_extract(source_file, r"day=(\d{4}-\d{2}-\d{2})", 1))
+    """The date after ``day=`` in a delivered path, NULL without one."""
+    return F.regexp_extract(source_file, r"day=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def file_arrival_report(lines: DataFrame) -> DataFrame:

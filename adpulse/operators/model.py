@@ -6,8 +6,7 @@ a multi-column ``OneHotEncoder`` and a ``VectorAssembler`` over the eight blocks
 fixed order.  In ``"keep"`` mode NULL and unseen values get the extra index ``k`` and an
 all-zero block of width ``k``; in ``"error"`` mode blocks have ``k - 1`` slots and a NULL
 or unseen value fails the job.  The vocabularies are the fitted model: they travel to the
-executors with it, and their size is reported so a caller can cap rare levels
-(``max_levels``) before they outgrow the driver.
+executors with it.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +22,7 @@ SEED = 42
 NUM_FOLDS = 5
 DEFAULT_TREES = 20
 DEFAULT_DEPTH = 5
+FIT_PARTITIONS = 16
 
 
 def index_col(c: str) -> str:
@@ -52,17 +52,6 @@ def encoding_pipeline(columns=CATEGORICAL_COLUMNS, blocks=ASSEMBLED_BLOCKS, mode
     return Pipeline(stages=stages)
 
 
-def cap_rare_levels(df: DataFrame, column: str, max_levels: int) -> DataFrame:
-    """Replace values outside the ``max_levels`` most frequent by NULL (the all-zero
-    slot), bounding a vocabulary that would otherwise grow with the data."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col(column).isNotNull())
-    keep = counts.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(max_levels)
-    keep = F.broadcast(keep.select(F.col(column).alias("_keep")))
-    return (df.join(keep, F.col(column) == F.col("_keep"), "left")
-              .withColumn(column, F.when(F.col("_keep").isNotNull(), F.col(column)))
-              .drop("_keep"))
-
-
 def vocabulary(model: PipelineModel):
     """The fitted ``StringIndexerModel`` of an encoding pipeline."""
     return model.stages[0]
@@ -104,16 +93,13 @@ def vector_width(vec: Column) -> Column:
             .otherwise(F.size(s.getField("values"))).cast("int")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-bound fit at least one partition per task slot.
+def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal the rows of a fit into a fixed number of partitions.
 
-    A small training file is a single split, which would fit the forest on one core;
-    large inputs already have more splits than slots and are left as they are.
+    Bootstrap samples are drawn per partition, so the number is part of the model's
+    settings and must not depend on the cluster; raise it with the size of the data.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(partitions)
 
 
 def forest(num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, seed: int = SEED,

@@ -63,7 +63,8 @@ def dense_rank_within(df: DataFrame, group: str, order, out: str) -> DataFrame:
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
     offsets = F.broadcast(offsets.fillna(0, subset=["_offset"]))
     placed = ordered.join(offsets, "_part").withColumn("_global", F.col("_offset") + F.col("_in_part"))
+    # One row per group: groups are few by contract, rows are not.
     starts = placed.groupBy(group).agg(F.min("_global").alias("_start"))
-    return (placed.join(starts, group)
+    return (placed.join(F.broadcast(starts), group)
                   .withColumn(out, F.col("_global") - F.col("_start"))
                   .drop("_part", "_mono", "_in_part", "_offset", "_global", "_start"))

@@ -6,30 +6,28 @@ from adpulse.columns import IDENTIFIERS, PAIR_KEYS
 from adpulse.operators.pairs import count_pairs
 from adpulse.operators.rates import click_totals
 
-# Relative standard deviation of the HyperLogLog++ counters: at 0.5% a 2% bound is four
-# standard deviations.
-DISTINCT_RSD = 0.005
+# Sketches of 2**16 registers have a relative standard deviation of about 0.4%.
+DISTINCT_PRECISION = 16
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_counts(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_counts(log: DataFrame, precision: int = DISTINCT_PRECISION) -> DataFrame:
     """Distinct non-NULL values of each identifier and of (ad, query) pairs with neither
-    part NULL, estimated in one pass.
+    part NULL, estimated in one pass with one sketch per target.
 
-    Rows are unpivoted into ``(target, value)`` entries and one HyperLogLog++ sketch is
-    kept per target; a pair is encoded as the JSON of its two ids, which is unambiguous.
-    (Nine sketches side by side in one row would make a buffer too wide for generated
-    code.)
+    A pair is encoded as the JSON of its two ids, which is unambiguous.
     """
     pair = F.when(F.col("ad_id").isNotNull() & F.col("query_id").isNotNull(),
                   F.to_json(F.struct(*PAIR_KEYS)))
-    entries = [F.struct(F.lit(x).alias("target"), F.col(x).alias("value")) for x in IDENTIFIERS]
-    entries.append(F.struct(F.lit("ad_id,query_id").alias("target"), pair.alias("value")))
-    long = log.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-    return long.groupBy("target").agg(
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+    targets = {x: F.col(x) for x in IDENTIFIERS} | {"ad_id,query_id": pair}
+    # An empty column gives no sketch, hence 0.
+    estimates = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)), F.lit(0)).alias(name)
+                 for name, value in targets.items()]
+    entries = [F.struct(F.lit(name).alias("target"), F.col(f"`{name}`").alias("distinct_estimate"))
+               for name in targets]
+    return log.agg(*estimates).select(F.inline(F.array(*entries)))
 
 
 def approx_users_per_ad(log: DataFrame, rsd: float = None) -> DataFrame:

@@ -11,7 +11,7 @@ part-way through its commit - adds nothing twice.  One pass writes both outputs.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.columns import LOG_COLUMNS, UNLABELLED_COLUMNS
+from adpulse.columns import LINES_SCHEMA, LOG_COLUMNS, UNLABELLED_COLUMNS
 from adpulse.operators import delivery
 from adpulse.plans.reference_sql import valid_test_lines_sql, valid_train_lines_sql
 from adpulse.plans.staging import path_exists, work_folder
@@ -47,7 +47,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, feed: str =
         in_days = F.col("log_day").isin(known) if known else F.lit(False)
         if len(known) < len(days):
             in_days = in_days | F.col("log_day").isNull()
-        stored = spark.read.parquet(table).where(in_days).select(
+        stored = spark.read.schema(tagged.schema).parquet(table).where(in_days).select(
             *[F.col(k).alias(f"_stored_{k}") for k in KEY], F.col("log_day").alias("_stored_day"))
         cond = ((F.col("log_day").eqNullSafe(F.col("_stored_day")))
                 & (F.col("source_file") == F.col("_stored_source_file"))
@@ -56,14 +56,20 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, feed: str =
     tagged.write.mode("append").partitionBy("status", "log_day").parquet(table)
 
 
+def _stored_lines(spark: SparkSession, table: str, feed: str) -> DataFrame:
+    """The ingested table with its declared columns, so that an empty one reads as empty."""
+    declared = tag_lines(spark.createDataFrame([], LINES_SCHEMA), feed).schema
+    return spark.read.schema(declared).parquet(table)
+
+
 def read_valid(spark: SparkSession, table: str, feed: str = "train") -> DataFrame:
     columns = FEEDS[feed][2]
-    return (spark.read.parquet(table).where(F.col("status") == "valid")
+    return (_stored_lines(spark, table, feed).where(F.col("status") == "valid")
                  .select(*KEY, "arrived_at", *columns))
 
 
-def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.parquet(table).where(F.col("status") == "quarantined")
+def read_quarantine(spark: SparkSession, table: str, feed: str = "train") -> DataFrame:
+    return (_stored_lines(spark, table, feed).where(F.col("status") == "quarantined")
                  .select(*KEY, "line", "reason"))
 
 

@@ -16,7 +16,7 @@ from adpulse.operators import enrich as enr
 from adpulse.operators import model as m
 from adpulse.operators.ranking import dense_rank_within
 from adpulse.plans.materialize import materialize
-from adpulse.plans.preparation import DEFAULT_N, rated_log
+from adpulse.plans.preparation import DEFAULT_N, pair_labelled_log, rated_log
 from adpulse.plans.reference_sql import rated_ctes as rated_ctes_sql
 from adpulse.plans.staging import work_folder
 from adpulse.sources.tables import read_ad_log, read_lookups, read_unlabelled_log
@@ -26,6 +26,11 @@ def rated_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataF
     return materialize(spark, rated_log(spark, data_dir, n), "rated")
 
 
+def labelled_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """The enriched log with the pair rate only, which is all that encoding and label need."""
+    return materialize(spark, pair_labelled_log(spark, data_dir, n), "labelled")
+
+
 # ---------------------------------------------------------------- encoding
 
 def category_index(rated: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
@@ -44,7 +49,7 @@ def category_index(rated: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
 
 def index_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct value of the nine categorical columns with its frequency rank."""
-    return category_index(rated_log(spark, data_dir))
+    return category_index(pair_labelled_log(spark, data_dir))
 
 
 def one_hot(rated: DataFrame, column: str = "user_id", mode: str = "keep") -> DataFrame:
@@ -59,14 +64,14 @@ def one_hot(rated: DataFrame, column: str = "user_id", mode: str = "keep") -> Da
 def one_hot_encode_job(spark: SparkSession, data_dir: str, column: str = "user_id",
                        mode: str = "keep") -> DataFrame:
     """One column of the rated log as a one-hot vector per row."""
-    return one_hot(rated_log(spark, data_dir), column, mode)
+    return one_hot(labelled_table(spark, data_dir), column, mode)
 
 
 def encode_categoricals_job(spark: SparkSession, data_dir: str,
                             shown=("user_id", "ad_id")) -> DataFrame:
     """The nine columns indexed and one-hot encoded in one pipeline; the value, index,
     active slot and width of the ``shown`` columns are returned."""
-    rated = rated_table(spark, data_dir)
+    rated = labelled_table(spark, data_dir)
     encoded = m.encoding_pipeline(blocks=None).fit(rated).transform(rated)
     cols = []
     for c in shown:
@@ -78,7 +83,7 @@ def encode_categoricals_job(spark: SparkSession, data_dir: str,
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight blocks concatenated in the fixed order: width and active positions."""
-    rated = rated_table(spark, data_dir)
+    rated = labelled_table(spark, data_dir)
     encoded = m.encoding_pipeline().fit(rated).transform(rated)
     return encoded.select(*ASSEMBLED_BLOCKS, m.vector_width(F.col("features")).alias("features_width"),
                           m.active_positions(F.col("features")).alias("active"))
@@ -90,17 +95,13 @@ class ModelRun:
     """The encoded rated log, its exported training set and the fitted models."""
 
     def __init__(self, spark: SparkSession, data_dir: str = None, n: int = DEFAULT_N, numeric=(),
-                 out_dir: str = None, rated: DataFrame = None, max_levels: int = None):
-        """``max_levels`` (off by default) keeps only that many most frequent values per
-        categorical column and sends the rest to the all-zero slot, bounding the
-        vocabularies held by the driver and the width of the feature vector."""
+                 out_dir: str = None, rated: DataFrame = None, fit_partitions: int = m.FIT_PARTITIONS):
+        """``fit_partitions`` is part of the model's settings, see ``operators.model.spread``."""
+        self.fit_partitions = fit_partitions
         self.spark = spark
         self.root = out_dir or work_folder(spark, "model")
-        self.rated = rated if rated is not None else rated_table(spark, data_dir, n)
+        self.rated = rated if rated is not None else (rated_table if numeric else labelled_table)(spark, data_dir, n)
         prepared = self.rated
-        if max_levels:
-            for c in CATEGORICAL_COLUMNS:
-                prepared = m.cap_rare_levels(prepared, c, max_levels)
         if numeric:
             prepared = prepared.fillna(0.0, subset=list(numeric)).withColumn(
                 "age", F.coalesce(F.col("age"), F.lit(0)))
@@ -118,7 +119,7 @@ class ModelRun:
     def labelled(self) -> DataFrame:
         ts = getattr(self, "training_path", None)
         data = self.spark.read.parquet(ts) if ts else self.export_training_set()
-        return m.spread(data.where(F.col("label").isNotNull()))
+        return m.spread(data.where(F.col("label").isNotNull()), self.fit_partitions)
 
 
 def export_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:

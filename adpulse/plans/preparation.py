@@ -129,6 +129,11 @@ def enriched_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Data
 ENRICHED_LOG_SQL = f"WITH {enriched_ctes()} SELECT * FROM enriched"
 
 
+def pair_labelled_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """The enriched log with the normalised pair rate, without the eight identifier rates."""
+    return rates.pair_rate_label(materialize(spark, enriched_log(spark, data_dir, n), "enriched"))
+
+
 def rated_log(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """The enriched log plus eight identifier rates and the pair label.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.columns import IDENTIFIERS, LOG_COLUMNS, LOOKUPS
 from adpulse.operators import delivery, quality, reports, sketches
 from adpulse.operators import enrich as enr
-from adpulse.plans.preparation import rated_log
+from adpulse.plans.preparation import pair_labelled_log
 from adpulse.plans.reference_sql import (parsed_lines_sql, rate_sql, rated_ctes,
                                          test_fields_sql, train_fields_sql)
 from adpulse.sources import lines as ln
@@ -133,7 +133,7 @@ FROM ad_log l LEFT JOIN (SELECT {key} AS k, count(*) AS n FROM {name} GROUP BY {
 
 def label_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, NULLs, range, mean and standard deviation of the regression label."""
-    return reports.label_summary(rated_log(spark, data_dir))
+    return reports.label_summary(pair_labelled_log(spark, data_dir))
 
 
 LABEL_SUMMARY_SQL = f"""

@@ -93,8 +93,14 @@ def run_stage(spark: SparkSession, folder: str, write, mode: str = "error") -> s
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for this run's written tables, under the shared checkpoint folder
-    the cluster names (``spark.checkpoint.dir``), else under the warehouse folder."""
+    the cluster names (``spark.checkpoint.dir``).
+
+    A local session without one uses its warehouse folder; a cluster without one is an
+    error, as its machines would each write to a disk of their own.
+    """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_adpulse_work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,13 +3,15 @@ types, and headerless lookup files.
 
 Options are chosen so that a write followed by a read returns the same values: NULL is an
 unquoted empty field, the empty string is ``""``, quotes are doubled, white space is kept,
-and doubles are written in Java's round-trip form.  The header must name the declared
+and doubles are written in Java's round-trip form.  Lines end with a line feed alone, so a
+value may hold a carriage return; one with a line feed fails the write, as it would split
+its row.  The header must name the declared
 columns (``enforceSchema=False``), so a file with other columns is rejected instead of
 being bound by position.
 """
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 _WRITE_OPTIONS = {
@@ -21,7 +23,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-    "mode": "FAILFAST",
+    "mode": "FAILFAST", "lineSep": "\n",
 }
 
 
@@ -33,11 +35,19 @@ def _check_text_columns(df: DataFrame):
                          "write vectors and nested values as Parquet")
 
 
+def _one_line_values(df: DataFrame) -> DataFrame:
+    """The same rows; running them fails at a text value that holds a line feed."""
+    checked = {f.name: F.when(F.col(f"`{f.name}`").contains("\n"), F.raise_error(
+                   F.lit(f"column {f.name} holds a line feed and cannot be written as delimited text")))
+               .otherwise(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(checked)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str, header: bool = True,
                     overwrite: bool = False) -> None:
     """Write ``df`` as delimited text; fails when ``path`` exists unless ``overwrite``."""
     _check_text_columns(df)
-    (df.write.mode("overwrite" if overwrite else "errorifexists")
+    (_one_line_values(df).write.mode("overwrite" if overwrite else "errorifexists")
        .options(header=header, sep=sep, **_WRITE_OPTIONS).csv(path))
 
 
@@ -53,11 +63,17 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False, header: bool =
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str,
                    header: bool = True) -> DataFrame:
-    """Read delimited part files (``path`` may be a glob) with a declared schema."""
-    reader = spark.read.schema(schema).options(sep=sep, header=header, **_READ_OPTIONS)
+    """Read delimited part files (``path`` may be a glob) with a declared schema.
+
+    Files without a header are read line by line: the file reader skips lines of white
+    space only, which in a tab-separated file are rows of NULLs or blanks.
+    """
     if header:
-        reader = reader.option("enforceSchema", False)
-    return reader.csv(path)
+        return (spark.read.schema(schema).options(sep=sep, header=True, enforceSchema=False, **_READ_OPTIONS)
+                .csv(path))
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in _READ_OPTIONS.items() if k != "lineSep"}
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.from_csv("value", schema.toDDL(), options | {"sep": sep}).alias("_row")).select("_row.*")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

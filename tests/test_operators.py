@@ -111,7 +111,8 @@ def test_dense_rank_within_groups_matches_sorting(spark):
 
 
 def test_whole_number_parsing(spark):
-    cases = {"1": 1, " 2": 2, "-3 ": -3, "007": 7, "2147483647": 2147483647,
+    cases = {
+        "3\r": None, "3\n": None, "1": 1, " 2": 2, "-3 ": -3, "007": 7, "2147483647": 2147483647,
              "2147483648": None, "-2147483649": None, "1.5": None, "x": None, "NaN": None,
              "+1": None, "": None, "١": None, "１": None, " ": None, "1 2": None}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
@@ -119,10 +120,36 @@ def test_whole_number_parsing(spark):
     assert got == cases
 
 
-def test_rare_levels_are_capped_to_the_most_frequent(spark):
-    from adpulse.operators.model import cap_rare_levels
-    # made up for the test: values with counts 5, 3, 3, 1 and a NULL
-    rows = [("a",)] * 5 + [("b",)] * 3 + [("c",)] * 3 + [("d",), (None,)]
-    df = spark.createDataFrame(rows, "v string")
-    got = sorted((r.v or "~") for r in cap_rare_levels(df, "v", 2).collect())
-    assert got == sorted(["a"] * 5 + ["b"] * 3 + ["~"] * 5)
+def test_text_files_keep_odd_values(spark, scratch_dir):
+    from adpulse.sources import text
+    # made-up values that are awkward in text files
+    rows = [(None, None), (" ", None), ("a\rb", "c\r"), ('q"u', "back\\slash"), ("", "\t"), ("x", "1|2"), ("\r", "")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    text.write_tsv(df, f"{scratch_dir}/plain", header=False)
+    text.write_csv(df, f"{scratch_dir}/headed")
+    for back in (text.read_tsv(spark, f"{scratch_dir}/plain", df.schema, header=False),
+                 text.read_csv(spark, f"{scratch_dir}/headed", df.schema)):
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    with pytest.raises(Exception, match="column v holds a line feed"):
+        text.write_csv(spark.createDataFrame([("a", "b\nc")], "k string, v string"), f"{scratch_dir}/split")
+
+
+def test_a_path_without_a_day_has_no_log_day(spark):
+    from adpulse.operators.delivery import log_day
+    df = spark.createDataFrame([("train/day=2026-03-02/a.tsv",), ("train/a.tsv",), ("day=2026-99-99/",)], "p string")
+    assert [str(r[0]) for r in df.select(log_day(F.col("p"))).collect()] == ["2026-03-02", "None", "None"]
+
+
+def test_ingest_continues_after_a_batch_without_lines(spark, scratch_dir):
+    from datetime import datetime
+
+    from adpulse.columns import LINES_SCHEMA
+    from adpulse.plans.ingest import ingest_lines, read_quarantine, read_valid
+    table = f"{scratch_dir}/table"
+    line = "\t".join(["1", "2", "u", "a", "b", "3", "1", "q", "k", "t", "d", "7"])  # made-up log line
+    values = {"source_file": "train/day=2026-03-02/a.tsv", "line_no": 1, "line": line, "arrived_at": datetime(2026, 3, 3)}
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LINES_SCHEMA.fields)
+    one = spark.createDataFrame([tuple(values[c] for c in LINES_SCHEMA.fieldNames())], columns)
+    for batch in (one.limit(0), one, one):
+        ingest_lines(spark, batch, table)
+    assert (read_valid(spark, table).count(), read_quarantine(spark, table).count()) == (1, 0)
