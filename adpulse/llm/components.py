@@ -9,7 +9,7 @@ from adpulse.plans.materialize import materialize
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Give each linked node the smallest node it can reach: ``(node, component)``.
 
-    Alternates two steps until nothing changes: larger neighbours of a node move to the
+    Alternates two steps until only stars are left: larger neighbours of a node move to the
     node's smallest neighbour, then smaller ones do.  The number of steps grows with the
     logarithm of the longest chain, and a node with many links only feeds partial minima.
     Each round is written to the shared work folder, so a lost executor repeats one round.
@@ -19,13 +19,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = (links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
              .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("node") > F.col("other")))
              .distinct())
-    edges, before = materialize(spark, edges, "links"), None
+    edges = materialize(spark, edges, "links")
+    # Done once every node has one link, to a node without any.
+    ends = F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("links"), F.lit(0).alias("linked")),
+                             F.struct(F.col("other").alias("id"), F.lit(0).alias("links"), F.lit(1).alias("linked"))))
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        unfinished = edges.select(ends.alias("end")).groupBy("end.id").agg(
+            F.sum("end.links").alias("links"), F.max("end.linked").alias("linked")).where("links > 1 - linked")
+        if unfinished.isEmpty():
             return edges.select("node", F.col("other").alias("component")).unionByName(
                 edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
-        before = state
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         low = both.groupBy("node").agg(F.min("other").alias("low"))
         low = low.select("node", F.least("node", "low").alias("low"))

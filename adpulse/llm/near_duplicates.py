@@ -75,8 +75,8 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Da
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int):
     """Links between similar sets, enough to connect every group that similar pairs connect.
 
-    Grows one group at a time: the sets not yet reached are compared with each member, so a
-    group of n similar sets gives n - 1 links instead of all its pairs.
+    Grows one group at a time: the sets not yet reached are compared with each member.  A
+    group of n sets gives n - 1 links, from each to the smallest, instead of all its pairs.
     """
     size = np.array([len(s) for s in sets])
     left = np.arange(len(sets))
@@ -91,12 +91,12 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int):
         if reached[first]:
             continue
         reached[first] = True
-        queue = [first]
+        queue, group = [first], [first]
         while queue:
             member = queue.pop()
             left = left[~reached[left]]
             if not len(left):
-                return links
+                break
             if not indexed or len(left) < indexed / 2:  # an index of the sets still to reach
                 token = np.concatenate([of[i] for i in left])
                 owner = np.repeat(left, size[left])
@@ -108,8 +108,10 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int):
             shared = np.bincount(owner[at], minlength=len(sets))
             near = left[100 * shared[left] >= percent * (size[left] + size[member] - shared[left])]
             reached[near] = True
-            links += [(ids[member], ids[i]) for i in near]
             queue += near.tolist()
+            group += near.tolist()
+        lowest = ids[group].min()
+        links += [(lowest, i) for i in ids[group] if i != lowest]
     return links
 
 
