@@ -2,15 +2,20 @@
 
 Rates are aggregated from the **base** rows and joined back null-safely, so the plan grows
 linearly with the number of rates.  Each aggregate's partial step combines hot keys
-map-side; each result (one row per key value) is joined back, and adaptive execution
-broadcasts it when it turns out small.  Callers should hand in a materialised table so
+map-side; each result (one row per key value) is joined back.  Several rates at once are
+written first, so that Spark knows their sizes and broadcasts the small ones instead of
+shuffling the wide rows once for each.  Callers should hand in a materialised table so
 the rows are computed once rather than once per rate.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse.columns import IDENTIFIERS, LABEL_SOURCE, PAIR_KEYS
 from adpulse.functions import click_rate, position_normalize
+from adpulse.plans.materialize import materialize
 
 
 def click_totals(rows: DataFrame, keys) -> DataFrame:
@@ -21,20 +26,10 @@ def click_totals(rows: DataFrame, keys) -> DataFrame:
                 .withColumn("click_rate", click_rate(F.col("clicks"), F.col("impressions"))))
 
 
-def attach_rate(rows: DataFrame, keys, out_col: str, base: DataFrame = None,
-                normalize: bool = True) -> DataFrame:
-    """Add ``out_col``: the rate of each row's key value over ``base`` (default ``rows``),
-    times ``position / depth`` when ``normalize``.  The row count is unchanged."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    base = rows if base is None else base
+def _join_rate(rows: DataFrame, totals: DataFrame, keys, out_col: str, normalize: bool) -> DataFrame:
     renamed = [f"_rate_key_{k}" for k in keys]
-    rates = (click_totals(base, keys)
-             .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
-                     F.col("click_rate").alias("_rate")))
-    cond = None
-    for k, r in zip(keys, renamed):
-        c = F.col(k).eqNullSafe(F.col(r))
-        cond = c if cond is None else cond & c
+    rates = totals.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col("click_rate").alias("_rate"))
+    cond = reduce(and_, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
     value = (position_normalize(F.col("_rate"), F.col("position"), F.col("depth"))
              if normalize else F.col("_rate"))
     return (rows.join(rates, cond, "inner")
@@ -42,17 +37,26 @@ def attach_rate(rows: DataFrame, keys, out_col: str, base: DataFrame = None,
                 .drop("_rate", *renamed))
 
 
+def attach_rate(rows: DataFrame, keys, out_col: str, base: DataFrame = None,
+                normalize: bool = True) -> DataFrame:
+    """Add ``out_col``: the rate of each row's key value over ``base`` (default ``rows``),
+    times ``position / depth`` when ``normalize``.  The row count is unchanged."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return _join_rate(rows, click_totals(rows if base is None else base, keys), keys, out_col, normalize)
+
+
 def attach_rates(rows: DataFrame, targets) -> DataFrame:
     """Add one normalised rate column per ``(out_col, keys)`` target, every rate
     aggregated over ``rows``; the row count is unchanged.
 
     Each target's totals come from its own narrow aggregate of ``rows`` (the scan reads
-    only the keys, click and impression), so the aggregates run side by side and none of
-    them re-reads the accumulated output.
+    only the keys, click and impression) and are written before any of them is joined.
     """
+    tables = [(name, keys, materialize(rows.sparkSession, click_totals(rows, keys).select(*keys, "click_rate"), name))
+              for name, keys in targets]
     out = rows
-    for name, keys in targets:
-        out = attach_rate(out, keys, name, base=rows)
+    for name, keys, totals in tables:
+        out = _join_rate(out, totals, keys, name, True)
     return out
 
 

@@ -3,9 +3,8 @@
 Stage one turns delivered training lines and five headerless lookup files into the
 enriched log (comma-separated, with a header); stage two adds the nine rates (tab-
 separated, with a header); stage three encodes, exports the training set (Parquet),
-cross-validates the forest and scores.  Stage outputs are committed atomically (see
-:mod:`adpulse.plans.staging`): a restarted run reuses a complete output and never reads
-an incomplete one.
+cross-validates the forest and scores.  A stage's folder is complete or absent (see
+:mod:`adpulse.plans.staging`), so a restarted run reuses it or writes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,7 +17,7 @@ from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, enriched_log, rated_log
 from adpulse.plans.reference_sql import (enrich_join_sql, parsed_lines_sql, top_pairs_ctes,
                                          train_fields_sql)
-from adpulse.plans.staging import committed_attempt, run_stage, work_folder
+from adpulse.plans.staging import is_complete, run_stage, work_folder
 from adpulse.sources import text
 from adpulse.sources.lines import (TRAIN_PREFIX, feed_lines, read_log_tsv, write_text_lines)
 from adpulse.sources.tables import read_ad_log, read_log_lines, read_lookups
@@ -34,7 +33,7 @@ def read_lookup_files(spark: SparkSession, lookup_paths: dict) -> dict:
 
 def prepare_stage(spark: SparkSession, log_path: str, lookup_paths: dict, out: str,
                   n: int = DEFAULT_N, mode: str = "error") -> str:
-    """Raw training files + lookup files -> committed enriched log (CSV with header)."""
+    """Raw training files + lookup files -> enriched log (CSV with header)."""
     def write(path):
         log = read_log_tsv(spark, log_path)
         kept = pairs.keep_top_pairs(log, n)
@@ -44,17 +43,16 @@ def prepare_stage(spark: SparkSession, log_path: str, lookup_paths: dict, out: s
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """The committed enriched log of ``folder``, every part file through a glob."""
-    attempt = committed_attempt(spark, folder)
-    if attempt is None:
+    """The enriched log of ``folder``, every part file through a glob."""
+    if not is_complete(spark, folder):
         raise FileNotFoundError(f"no complete enriched log in {folder}")
-    return text.read_csv(spark, text.part_glob(attempt, ".csv"), ENRICHED_SCHEMA)
+    return text.read_csv(spark, text.part_glob(folder, ".csv"), ENRICHED_SCHEMA)
 
 
 # ---------------------------------------------------------------- stage two
 
 def rate_stage(spark: SparkSession, enriched_folder: str, out: str, mode: str = "error") -> str:
-    """Committed enriched log -> committed rated log (TSV with header)."""
+    """Enriched log -> rated log (TSV with header)."""
     def write(path):
         # The rates read the rows ten times (nine aggregates and the rows themselves), so
         # the text hand-over is parsed once into a columnar copy whose scans read only the
@@ -65,10 +63,9 @@ def rate_stage(spark: SparkSession, enriched_folder: str, out: str, mode: str =
 
 
 def read_rated(spark: SparkSession, folder: str) -> DataFrame:
-    attempt = committed_attempt(spark, folder)
-    if attempt is None:
+    if not is_complete(spark, folder):
         raise FileNotFoundError(f"no complete rated log in {folder}")
-    return text.read_tsv(spark, text.part_glob(attempt, ".csv"), RATED_SCHEMA)
+    return text.read_tsv(spark, text.part_glob(folder, ".csv"), RATED_SCHEMA)
 
 
 # ---------------------------------------------------------------- delivering the inputs as files
@@ -166,8 +163,8 @@ def quarantine_invalid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def build_rated_log(spark: SparkSession, log_path: str, lookup_paths: dict, root: str,
                     n: int = DEFAULT_N) -> DataFrame:
-    """Stages one and two with restart semantics: a stage whose output is committed is
-    reused, an interrupted one is redone in a fresh attempt; returns the rated log."""
+    """Stages one and two with restart semantics: a complete output is reused,
+    an interrupted stage is done again; returns the rated log."""
     prepare_stage(spark, log_path, lookup_paths, f"{root}/enriched", n, mode="reuse")
     rate_stage(spark, f"{root}/enriched", f"{root}/rated", mode="reuse")
     return read_rated(spark, f"{root}/rated")

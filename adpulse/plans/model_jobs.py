@@ -18,7 +18,7 @@ from adpulse.operators.ranking import dense_rank_within
 from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, pair_labelled_log, rated_log
 from adpulse.plans.reference_sql import rated_ctes as rated_ctes_sql
-from adpulse.plans.staging import work_folder
+from adpulse.plans.staging import run_stage, work_folder
 from adpulse.sources.tables import read_ad_log, read_lookups, read_unlabelled_log
 
 
@@ -108,13 +108,13 @@ class ModelRun:
         self.encoder = m.encoding_pipeline(numeric=numeric).fit(prepared)
         self.encoded = m.with_label(self.encoder.transform(prepared))
 
-    def export_training_set(self, path: str = None, overwrite: bool = False) -> DataFrame:
-        """Write exactly ``features, label`` as Parquet and return the table read back."""
-        path = path or f"{self.root}/training_set"
-        (self.encoded.select("features", "label").write
-             .mode("overwrite" if overwrite else "errorifexists").parquet(path))
-        self.training_path = path
-        return self.spark.read.parquet(path)
+    def export_training_set(self, path: str = None, mode: str = "error") -> DataFrame:
+        """Write exactly ``features, label`` as Parquet and return the table read back.
+
+        ``mode`` says what an existing output means, see ``plans.staging.run_stage``."""
+        self.training_path = run_stage(self.spark, path or f"{self.root}/training_set",
+                                       self.encoded.select("features", "label").write.parquet, mode)
+        return self.spark.read.parquet(self.training_path)
 
     def labelled(self) -> DataFrame:
         ts = getattr(self, "training_path", None)
@@ -160,12 +160,21 @@ def k_fold(data: DataFrame, fold: F.Column, rf=None, folds: int = m.NUM_FOLDS) -
     return scored.withColumn("fold", (F.col("_fold") + 1).cast("int")).drop("_fold")
 
 
+def cross_validate(run: ModelRun):
+    """Score five random folds (fixed seed), then refit the forest on all labelled rows.
+
+    Returns the rows and RMSE of each fold's held-out predictions, and the path of the saved
+    refit model, which scores other rows."""
+    data = materialize(run.spark, run.labelled().withColumn("_fold", m.random_fold()), "folds")
+    scores = m.fold_rmse(k_fold(data, F.col("_fold")), "fold").select("fold", "rows", "rmse")
+    path = f"{run.root}/forest-{uuid.uuid4().hex[:12]}"
+    m.forest().fit(m.spread(data.drop("_fold"), run.fit_partitions)).save(path)
+    return scores, path
+
+
 def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five random folds (fixed seed): rows and RMSE of each fold's held-out predictions."""
-    run = ModelRun(spark, data_dir)
-    data = materialize(spark, run.labelled().withColumn("_fold", m.random_fold()), "folds")
-    scored = k_fold(data, F.col("_fold"))
-    return m.fold_rmse(scored, "fold").select("fold", "rows", "rmse")
+    """Rows and RMSE of five random folds; the forest refit on all rows is saved."""
+    return cross_validate(ModelRun(spark, data_dir))[0]
 
 
 def pair_grouped_cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +234,7 @@ def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> str:
 def train_and_score(run: ModelRun) -> DataFrame:
     """Export the training set, cross-validate the forest (five folds), refit on all
     labelled rows and score every rated row; the mean RMSE is written as a report."""
-    run.export_training_set()
+    run.export_training_set(mode="reuse")
     rows, cv_model = grid_search(run.labelled())
     run.cv_rmse = rows[0][2]
     write_metrics(run.spark, run.root, {"cv_rmse": run.cv_rmse, "folds": m.NUM_FOLDS})

@@ -1,11 +1,12 @@
-"""Stage outputs that are either complete or ignored.
-
-A stage writes into a fresh ``attempt-<id>`` folder under its output folder.  Only after
-Spark has committed every file does the stage publish a small marker file naming that
-attempt (written under a temporary name, then renamed to ``_COMMITTED-<time>-<id>``).
-Readers resolve the newest marker and never look at other attempts, so a run that stopped
-mid-write leaves an attempt nobody reads; the next run starts a new attempt and publishes
-it.  Nothing is deleted: older markers and attempts simply stop being read.
+"""Outputs that are either complete or ignored.
+
+A stage's output folder appears under its name only when it is complete (:func:`run_stage`).
+
+Totals that are published again and again keep their versions side by side: each is written
+into a fresh ``attempt-<id>`` folder, then a small marker file naming it is published (written
+under a temporary name, then renamed to ``_COMMITTED-<time>-<id>``).  Readers resolve the
+newest marker and never look at other attempts.  Earlier versions are not deleted.
+
 File operations go through Hadoop's FileSystem API, so the same code works on HDFS and
 object stores as on a local disk.
 """
@@ -73,22 +74,43 @@ def publish(spark: SparkSession, folder: str, attempt_path: str) -> None:
 
 
 def run_stage(spark: SparkSession, folder: str, write, mode: str = "error") -> str:
-    """Produce the stage output in ``folder`` by calling ``write(attempt_path)``.
+    """Produce the stage output ``folder`` by calling ``write(path)``; returns ``folder``.
 
-    ``mode``: ``"error"`` fails if a committed output exists; ``"overwrite"`` writes and
-    publishes a new attempt; ``"reuse"`` returns the committed attempt when there is one
-    and otherwise writes.  Returns the committed attempt path.
+    ``write`` fills a new folder beside ``folder``, which takes that name once every file is
+    written.  So ``folder`` is complete or absent, and ``<folder>/*.csv`` finds its files.  A
+    failed write removes its own files; a killed one leaves an ``_attempt-`` folder that
+    nothing reads.
+
+    If ``folder`` exists, ``"error"`` fails, ``"reuse"`` returns it if Spark marked it as
+    complete and fails otherwise, and ``"overwrite"`` keeps the earlier output under the name
+    ``<folder>-before-<id>``.
     """
-    existing = committed_attempt(spark, folder)
-    if existing is not None:
-        if mode == "reuse":
-            return existing
+    folder = folder.rstrip("/")
+    if path_exists(spark, folder):
+        if mode == "reuse" and is_complete(spark, folder):
+            return folder
         if mode != "overwrite":
             raise FileExistsError(f"stage output {folder} already exists")
-    attempt = new_attempt(folder)
-    write(attempt)
-    publish(spark, folder, attempt)
-    return attempt
+    parent, _, name = folder.rpartition("/")
+    fs, attempt = _fs(spark, f"{parent}/_attempt-{name}-{uuid.uuid4().hex}")
+    _, final = _fs(spark, folder)
+    try:
+        write(attempt.toString())
+    except Exception:
+        fs.delete(attempt, True)
+        raise
+    if mode == "overwrite" and fs.exists(final):
+        _, before = _fs(spark, f"{folder}-before-{uuid.uuid4().hex}")
+        if not fs.rename(final, before):
+            raise IOError(f"could not set {folder} aside")
+    if fs.exists(final) or not fs.rename(attempt, final):
+        raise IOError(f"could not give {attempt.toString()} the name {folder}")
+    return folder
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing ``folder``."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -1,9 +1,12 @@
+import os
 import re
 from collections import Counter
 
 import pytest
 
 from adpulse.plans import handover, ingest, preparation, report_jobs as rj
+from adpulse.plans.model_jobs import ModelRun
+from adpulse.plans.staging import run_stage
 from adpulse.sources.tables import read_log_lines
 from tests.oracle import assert_same, duck
 
@@ -121,14 +124,45 @@ def test_lookup_tsv_round_trip_is_exact(spark, odd):
     assert_same(got, odd, sql)
 
 
-def test_existing_stage_output_is_an_error(spark, odd, scratch_dir):
-    from adpulse.plans.staging import run_stage
-    df = spark.range(3)
-    run_stage(spark, f"{scratch_dir}/s", lambda p: df.write.parquet(p))
+def test_stage_output_is_complete_or_absent(spark, scratch_dir):
+    out = f"{scratch_dir}/s"
+    three, five = (spark.range(n).write.csv for n in (3, 5))
+
+    def stops_midway(path):
+        three(path)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        run_stage(spark, out, stops_midway)
+    assert os.listdir(scratch_dir) == []
+    assert run_stage(spark, out, three, mode="reuse") == out
+    assert spark.read.csv(f"{out}/*.csv").count() == 3
+    run_stage(spark, out, five, mode="reuse")
+    assert spark.read.csv(out).count() == 3
+    with pytest.raises(FileExistsError):
+        run_stage(spark, out, five)
+    run_stage(spark, out, five, mode="overwrite")
+    assert spark.read.csv(out).count() == 5
+    assert [spark.read.csv(f"{scratch_dir}/{d}").count() for d in os.listdir(scratch_dir) if d != "s"] == [3]
+
+
+@pytest.mark.parametrize("mode", ["error", "reuse"])
+def test_a_folder_with_other_files_is_left_alone(spark, scratch_dir, mode):
+    with open(f"{scratch_dir}/notes.txt", "w") as f:
+        f.write("kept")
     with pytest.raises(FileExistsError):
-        run_stage(spark, f"{scratch_dir}/s", lambda p: df.write.parquet(p))
-    again = run_stage(spark, f"{scratch_dir}/s", lambda p: df.write.parquet(p), mode="overwrite")
-    assert spark.read.parquet(again).count() == 3
+        run_stage(spark, scratch_dir, spark.range(3).write.csv, mode)
+    assert os.listdir(scratch_dir) == ["notes.txt"]
+
+
+def test_stages_run_again_over_their_own_outputs(spark, sf0001, scratch_dir):
+    log_path, lookups = handover.deliver_inputs(spark, sf0001, f"{scratch_dir}/inputs")
+    counts = []
+    for _ in range(2):
+        rated = handover.build_rated_log(spark, log_path, lookups, f"{scratch_dir}/run", n=500)
+        run = ModelRun(spark, rated=rated, out_dir=f"{scratch_dir}/run/model")
+        counts.append((rated.count(), run.export_training_set(mode="reuse").count()))
+    assert counts[0] == counts[1] and counts[0][0] == counts[0][1] > 0
 
 
 def test_vector_column_is_rejected_by_text_sink(spark, scratch_dir):

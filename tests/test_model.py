@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from adpulse.operators import model as m
 from adpulse.plans import model_jobs as mj
@@ -76,10 +77,14 @@ def test_evaluate_rmse_is_exact_formula(spark, sf0001):
 
 def test_folds_cover_the_labelled_rows(spark, sf0001):
     labels, _ = _labels(sf0001)
-    folds = mj.cross_validate_job(spark, sf0001).collect()
+    run = mj.ModelRun(spark, sf0001)
+    scores, path = mj.cross_validate(run)
+    folds = scores.collect()
     assert sorted(f.fold for f in folds) == [1, 2, 3, 4, 5]
     assert sum(f.rows for f in folds) == len(labels)
     assert all(math.isfinite(f.rmse) and f.rmse > 0 for f in folds)
+    scored = RandomForestRegressionModel.load(path).transform(run.encoded)
+    assert scored.where("prediction between 0 and 1").count() == run.encoded.count()
     grouped = mj.pair_grouped_cross_validate_job(spark, sf0001).collect()
     assert sum(f.rows for f in grouped) == len(labels) and all(f.rows > 0 for f in grouped)
     _, pairs = duck(sf0001, f"WITH {mj.rated_ctes_sql()} SELECT count(*) FROM (SELECT DISTINCT ad_id, query_id FROM rated WHERE pair_rate_norm IS NOT NULL)")

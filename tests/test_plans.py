@@ -22,6 +22,16 @@ def test_null_safe_joins_are_hash_joins(spark, sf0001):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_wide_rows_stay_in_place_while_rates_are_joined(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        plan = _plan(rates.rate_rows(read_ad_log(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") >= 9 and "hashpartitioning" not in plan
+
+
 def test_rates_aggregate_partially_before_the_shuffle(spark, sf0001):
     plan = _plan(rates.click_totals(read_ad_log(spark, sf0001), "user_id"))
     assert "partial_sum" in plan
