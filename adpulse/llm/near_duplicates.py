@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
+from adpulse.llm.filters import small_side
 from adpulse.llm.texts import distinct, hash_shingles, hash_words, list_array, map_texts, mix
 from adpulse.plans.materialize import materialize
 from adpulse.sources.tables import read_table
@@ -158,14 +159,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         return pa.table({"left": pa.array([x for x, _ in found], pa.int64()),
                          "right": pa.array([y for _, y in found], pa.int64())})
 
-    links = (dealt.join(docs.withColumn("text", F.col("text").cast("binary")), "doc_id")
+    # Only texts with a neighbour need to move.
+    links = (docs.withColumn("text", F.col("text").cast("binary")).join(small_side(dealt), "doc_id")
              .groupBy("component", "a", "b").applyInArrow(confirm, "left long, right long"))
     groups = connected_components(links, "left", "right")
 
-    copies = sets.where("copies > 1").select("set_mark", "first_id")
+    copies = small_side(sets.where("copies > 1").select("set_mark", "first_id"))
     first = F.coalesce("first_id", "doc_id")
     return (marked.select("doc_id", "n_shingles", "set_mark").join(copies, "set_mark", "left")
-            .withColumn("node", first).join(groups, "node", "left")
+            .withColumn("node", first).join(small_side(groups), "node", "left")
             .withColumn("component_id", F.coalesce("component", "node"))
             .select("doc_id", "n_shingles", "component_id",
                     (F.col("doc_id") == F.col("component_id")).alias("kept")))
