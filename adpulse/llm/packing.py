@@ -7,7 +7,9 @@ cutting up the emptiest sequences.
 """
 
 import base64
+import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,14 @@ class TextEncoder:
     A byte-level tokenizer never joins the two sides of a single space between other
     characters, and the space belongs to what follows it.  So texts are cut there, each
     distinct part of a block is tokenised once, and the ids are put together again.
+
+    ``added`` maps marks such as an end-of-text sign, which are one token wherever a text
+    holds them, to their ids; the text on either side of a mark is tokenised on its own.
     """
 
-    def __init__(self, ranks: str):
+    def __init__(self, ranks: str, added: dict[str, int] | None = None):
+        self.added = {mark.encode(): np.array([number], "<u4") for mark, number in (added or {}).items()}
+        self.marks = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + b")")
         merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self.token_bytes = np.zeros(max(merges.values()) + 1, np.int64)
@@ -58,6 +65,14 @@ class TextEncoder:
 
     def encode(self, docs: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, given as UTF-8, as little-endian unsigned 32-bit numbers."""
+        if not self.added:
+            return self._encode_plain(docs)
+        parts = [self.marks.split(d) for d in docs]  # every second part is a mark
+        plain = iter(self._encode_plain([x for p in parts for x in p[::2]]))
+        return [next(plain) if len(p) == 1 else np.concatenate([self.added[x] if i % 2 else next(plain) for i, x in enumerate(p)])
+                for p in parts]
+
+    def _encode_plain(self, docs: list[bytes]) -> list[np.ndarray]:
         data = np.frombuffer(b"\n".join(docs) + b"\n", np.uint8)
         firsts = np.cumsum([0, *(len(d) + 1 for d in docs)])
         starts = distinct(np.concatenate([self._cuts(data), firsts[:-1]]))
@@ -147,12 +162,13 @@ def pack_group(lengths: np.ndarray, room: int) -> list[tuple[int, int, int, int,
     return pieces
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS, end_id: int = 1,
+                   added: dict[str, int] | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``room`` tokens.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty; other columns are ignored);
-    ``tokenizer`` lists the byte-level vocabulary, one base64 token and its id a line.  Every document ends with
-    ``end_id``, so an empty one is a single token.  Returns one row per piece: ``doc_id,
+    ``tokenizer`` lists the byte-level vocabulary, one base64 token and its id a line, and ``added`` the
+    marks that are one token each (see ``read_added_tokens``).  Every document ends with ``end_id``, so an empty one is a single token.  Returns one row per piece: ``doc_id,
     start, length, doc_tokens, sequence_id, offset, ids``, the ids as little-endian unsigned
     32-bit numbers.  Each token lies in exactly one piece and the pieces of a sequence
     follow each other without gaps.  Sequence ids are unique but not consecutive.
@@ -161,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS,
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches):
-        encoder, sequence = TextEncoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, sequence = TextEncoder(tokenizer, added), TaskContext.get().partitionId() << 40
 
         def close(keys, ids):
             nonlocal sequence
@@ -201,7 +217,16 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken
         return file.read()
 
 
+def read_added_tokens(folder: str | None = None, name: str = "byte_bpe_50k.json") -> dict[str, int]:
+    """The marks that the tokenizer's description adds to its vocabulary, with their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in tokens):
+        raise ValueError(f"{name}: added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole corpus and give each piece's place with a checksum of its ids."""
-    return pack_documents(read_table(spark, data_dir, "documents"), read_tokenizer()).select(
+    return pack_documents(read_table(spark, data_dir, "documents"), read_tokenizer(), added=read_added_tokens()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

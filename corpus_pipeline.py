@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.decontamination import find_benchmark_passages
 from adpulse.llm.filters import small_side, without
 from adpulse.llm.near_duplicates import near_duplicate_components
-from adpulse.llm.packing import pack_documents, read_tokenizer
+from adpulse.llm.packing import pack_documents, read_added_tokens, read_tokenizer
 from adpulse.llm.secret_scan import find_secrets
 from adpulse.llm.toxicity import score_toxicity
 from adpulse.plans.materialize import materialize
@@ -47,7 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2,048 tokens."""
-    return pack_documents(docs, read_tokenizer())
+    return pack_documents(docs, read_tokenizer(), added=read_added_tokens())
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from adpulse.llm.packing import TextEncoder, first_fit_decreasing, pack_documents, read_tokenizer
+from adpulse.llm.packing import TextEncoder, first_fit_decreasing, pack_documents, read_added_tokens, read_tokenizer
 from adpulse.llm.preferences import conversation_turns, format_preferences
 from adpulse.llm.url_rules import DEFAULT_RULES, PLACES, judge_urls
 from adpulse.llm.vector_search import CoverTree, top_k_search
@@ -113,3 +113,13 @@ def test_packing_keeps_every_token_once(spark, vocabulary):
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 512
     assert len(sequences) <= sum(len(x) + 1 for x in ids) / 512 + spark.sparkContext.defaultParallelism + 8
     assert pack_documents(table(spark, []), vocabulary).count() == 0
+
+
+def test_marks_of_the_tokenizer_are_one_token_each(spark, vocabulary):
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [*ODD, "a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>  y\n", "<|endoftext| >", " a b "]
+    ids = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids[len(ODD)].count(50256) == 1 and len(ids[len(ODD)]) == 4
+    rows = pack_documents(table(spark, texts), vocabulary, 1 << 20, added=read_added_tokens()).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: [*x, 1] for i, x in enumerate(ids)}
