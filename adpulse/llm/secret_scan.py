@@ -1,7 +1,7 @@
 """Leaked credentials in texts, with false positives removed by a random forest.
 
-Candidates are long runs of key characters with a digit among them.  Each is described by
-its length, how well its characters follow each other as in the corpus, how much of it
+Candidates are private-key blocks, and long runs of key characters with a digit among them
+elsewhere.  Each is described by its format, its length, how well its characters follow each other as in the corpus, how much of it
 common words cover, path and separator signs, and the words around it.  Findings that
 strong evidence labels on either side train the forest, which judges all candidates.
 """
@@ -28,18 +28,27 @@ MIN_LENGTH, MAX_LENGTH = 12, 512
 
 #: Names under which programs keep credentials.
 SECRET_NAMES = re.compile(rb"token|secret|passw|pwd|api.?key|auth|credential|private|bearer|access.?key", re.I)
-#: Words before numbers and digests that are public.
-PUBLIC_NAMES = re.compile(rb"commit|sha\d*|md5|hash|digest|checksum|version|uuid|isbn|order|invoice|phone|tel|card|id", re.I)
+#: Words before numbers, digests and encoded data that are public.
+PUBLIC_NAMES = re.compile(
+    rb"(?<![a-z])(commit|sha\d*|md5|hash|digest|checksum|version|uuid|isbn|order|invoice|phone|tel|card|id|base64)s?(?![a-z])", re.I)
 #: Words that fill in for a real value.
 PLACEHOLDERS = re.compile(
     rb"example|sample|placeholder|dummy|changeme|your|insert|here|test|default|none|null|value|name|path|file"
     rb"|config|index|page|image|download|version|http|www|com|org|html|static|public|user|data", re.I)
 #: Formats that issuers give their credentials.
-ISSUED = re.compile(rb"(AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_\w{30,}$|xox[abprs]-[\w-]{10,}$|sk_live_\w{16,}$|AIza[\w-]{35}$|eyJ[\w-]{10,}")
+ISSUED = re.compile(rb"(AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_\w{30,}$|xox[abprs]-[\w-]{10,}$|sk_live_\w{16,}$|AIza[\w-]{35}$")
+#: How the parts of a web token begin, and other encoded JSON too.
+WEB_TOKEN = re.compile(rb"eyJ[\w-]{10,}")
+#: A private key with its body lines; where its end is missing, the full lines after its head.
+KEY_BLOCK = re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+                       rb"(?:(?:(?!-----).)*-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----|(?:(?:\s|\\[rn])+[A-Za-z0-9+/=]{40,})*)", re.S)
+#: A value looks random if its characters follow each other so rarely (mean logarithm), or
+#: if digits and other signs take turns so often.
+RANDOM_TRANSITION, RANDOM_SWITCHES = -3.3, 0.15
 DIGEST_OR_NUMBER = re.compile(rb"[\d+/=_-]+$|[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$", re.I)
 
 FEATURES = ["length", "transition", "coverage", "digits", "upper", "switches", "variety", "separators",
-            "secret_name", "public_name", "assigned", "quoted"]
+            "secret_name", "public_name", "assigned", "quoted", "issued", "web_token"]
 
 _KEY_BYTES = np.zeros(256, bool)
 _KEY_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/=_-"]] = True
@@ -78,17 +87,26 @@ def describe(value: bytes, before: bytes, after: bytes, transitions: np.ndarray)
             float(((raw > 64) & (raw < 91)).mean()), float((np.diff(_DIGIT[raw].astype(int)) != 0).mean()),
             len(set(value)) / len(value), float((kind == 28).mean()),
             float(bool(SECRET_NAMES.search(words))), float(bool(PUBLIC_NAMES.search(words))),
-            float(bool(re.search(rb"[=:]\s*[\"']?$", before))), float(before[-1:] in (b'"', b"'") and after[:1] == before[-1:])]
+            float(bool(re.search(rb"[=:]\s*[\"']?$", before))), float(before[-1:] in (b'"', b"'") and after[:1] == before[-1:]),
+            float(bool(ISSUED.match(value) or KEY_BLOCK.match(value))), float(bool(WEB_TOKEN.match(value)))]
 
 
 def known_label(value: bytes, features: list[float]):
-    """1 or 0 where the evidence for or against a credential is strong, else None."""
-    named, assigned = features[FEATURES.index("secret_name")], features[FEATURES.index("assigned")]
-    if DIGEST_OR_NUMBER.match(value) or features[FEATURES.index("coverage")] > 0.3:
+    """1 or 0 where the evidence for or against a credential is strong, else None.
+
+    That nothing names a random-looking value is no evidence against it.
+    """
+    known = dict(zip(FEATURES, features))
+    if KEY_BLOCK.match(value):
+        return 1
+    if DIGEST_OR_NUMBER.match(value) or known["coverage"] > 0.3:
         return 0
-    if ISSUED.match(value) or (named and assigned):
+    if known["issued"] or known["web_token"] or (known["secret_name"] and known["assigned"]):
         return 1
-    return None if named or assigned else 0
+    if known["secret_name"] or known["assigned"]:
+        return None
+    random = known["transition"] < RANDOM_TRANSITION or known["switches"] > RANDOM_SWITCHES
+    return None if random and not known["public_name"] else 0
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -103,7 +121,14 @@ def candidates(docs: DataFrame) -> DataFrame:
         long = (ends - starts >= MIN_LENGTH) & (ends - starts <= MAX_LENGTH)
         digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int64)])
         long &= digits[ends] > digits[starts]
-        rows = []
+        rows, inside = [], np.zeros(len(data) + 1, bool)
+        for i, text in enumerate(texts):
+            for block in KEY_BLOCK.finditer(text) if b"PRIVATE KEY" in text else ():
+                a, b = block.span()
+                inside[firsts[i] + a:firsts[i] + b] = True
+                features = describe(block[0], text[max(a - 64, 0):a], text[b:b + 1], transitions)
+                rows.append((keys[0][i], a, b, block[0].decode(), known_label(block[0], features), features))
+        long &= ~inside[starts] & ~inside[ends - 1]
         for a, b in zip(starts[long].tolist(), ends[long].tolist()):
             i = int(np.searchsorted(firsts, a, side="right")) - 1
             text, a, b = texts[i], a - int(firsts[i]), b - int(firsts[i])
@@ -130,8 +155,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored and null texts hold
     nothing.  ``labelled`` may give findings of your own with ``value`` and ``label`` (1 for
-    a credential); they replace the built-in labels of equal values.  A finding stays if the
-    forest's ``score`` is above one half.  Where all labelled findings are of one class
+    a credential); they replace the built-in labels of equal values.  A private key is one
+    finding with all its lines.  A finding stays if the
+    forest's ``score`` is above one half; private keys and values in an issuer's format
+    score 1 unless they are labelled harmless.  Where all labelled findings are of one class
     there is nothing to learn, and the labels themselves decide.
     """
     found = candidates(docs.select("doc_id", "text"))
@@ -147,7 +174,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
         return found.where("label = 1").select(*place, F.lit(1.0).alias("score"))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=6, seed=7)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(sample)
-    return (model.transform(found).withColumn("score", vector_to_array("probability")[1])
+    sure = (F.col("issued") == 1) & (F.col("label") == 1)
+    return (model.transform(found).withColumn("score", F.when(sure, 1.0).otherwise(vector_to_array("probability")[1]))
             .where("score > 0.5").select(*place, "score"))
 
 

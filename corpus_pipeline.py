@@ -38,7 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts by ``[SECRET]`` and keep the documents."""
     secrets = find_secrets(docs).groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
-    masked = F.aggregate(F.array_sort("_secrets"), F.col("text"), lambda text, value: F.replace(text, value, F.lit("[SECRET]")))
+    longest_first = F.transform(F.sort_array(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False), lambda x: x["v"])
+    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit("[SECRET]")))
     out = docs.join(small_side(secrets), "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
