@@ -24,7 +24,7 @@ from adpulse.sources.tables import read_table
 
 #: Labelled findings of each class on which the forest is trained.
 FINDINGS_PER_CLASS = 5000
-MIN_LENGTH, MAX_LENGTH = 12, 512
+MIN_LENGTH = 12
 
 #: Names under which programs keep credentials.
 SECRET_NAMES = re.compile(rb"token|secret|passw|pwd|api.?key|auth|credential|private|bearer|access.?key", re.I)
@@ -118,7 +118,7 @@ def candidates(docs: DataFrame) -> DataFrame:
         firsts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         edges = np.flatnonzero(np.diff(_KEY_BYTES[data].astype(np.int8), prepend=0))
         starts, ends = edges[::2], edges[1::2]
-        long = (ends - starts >= MIN_LENGTH) & (ends - starts <= MAX_LENGTH)
+        long = ends - starts >= MIN_LENGTH
         digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int64)])
         long &= digits[ends] > digits[starts]
         rows, inside = [], np.zeros(len(data) + 1, bool)
@@ -156,7 +156,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored and null texts hold
     nothing.  ``labelled`` may give findings of your own with ``value`` and ``label`` (1 for
     a credential); they replace the built-in labels of equal values.  A private key is one
-    finding with all its lines.  A finding stays if the
+    finding with all its lines, and values may be of any length.  A finding stays if the
     forest's ``score`` is above one half; private keys and values in an issuer's format
     score 1 unless they are labelled harmless.  Where all labelled findings are of one class
     there is nothing to learn, and the labels themselves decide.
