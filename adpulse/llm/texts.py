@@ -73,8 +73,8 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np
     return out
 
 
-def hash_words(docs: list[bytes], word_bytes: np.ndarray = NOT_SPACE):
-    """Hash every word of every document, A-Z lower-cased.
+def hash_words(docs: list[bytes], word_bytes: np.ndarray = NOT_SPACE, values: np.ndarray = BYTE_VALUES):
+    """Hash every word of every document, A-Z lower-cased unless ``values`` tells them apart.
 
     Returns ``(hashes, starts, ends, bounds, data)``: the words of document i are
     ``bounds[i]:bounds[i + 1]``; starts and ends are byte positions in ``data``, the
@@ -83,7 +83,7 @@ def hash_words(docs: list[bytes], word_bytes: np.ndarray = NOT_SPACE):
     data = np.frombuffer(b"\n".join(docs) + b"\n", dtype=np.uint8)
     edges = np.flatnonzero(np.diff(word_bytes[data].view(np.int8), prepend=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]
-    hashes = hash_runs(data, starts, ends, np.where(word_bytes, BYTE_VALUES, np.uint64(0)))
+    hashes = hash_runs(data, starts, ends, np.where(word_bytes, values, np.uint64(0)))
     return hashes, starts, ends, np.searchsorted(starts, np.cumsum([0, *(len(d) + 1 for d in docs)])), data
 
 
