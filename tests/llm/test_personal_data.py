@@ -1,5 +1,6 @@
 """Personal data: patterns against the plain expressions, the learned field on lines it has not seen."""
 
+import hashlib
 import random
 import re
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from adpulse.llm.personal_data import (KINDS, LABELS, WordField, _best_paths, field_spans, find_personal_data, labelled_lines,
-                                       pattern_spans, word_features)
+                                       pattern_spans, personal_data_report, word_features)
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -91,3 +92,15 @@ def test_odd_rows(spark):
     assert [[(s.kind, s.start, s.end, s.by_pattern) for s in r.spans] for r in rows] == [
         [], [], [], [("email", 5, 20, True), ("phone", 26, 40, False)], [("ip", 0, 7, True)], [], [("ip", 0, 7, True)]]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_report_gives_counts_and_digests_of_the_patterns(spark, sf0001):
+    rows = {r.doc_id: r for r in personal_data_report(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
+    assert len(rows) == len(docs)
+    for doc in docs:
+        spans, row = plain_spans(doc.text or ""), rows[doc.doc_id]
+        listed = [f"{KINDS[k]}:{s}:{e}" for s, k, e in spans]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(k == i for _, k, _ in spans) for i in range(4)]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
