@@ -138,3 +138,8 @@ def file_arrival_report(lines: DataFrame) -> DataFrame:
     late = (F.unix_micros("first_arrival") - due_micros) / F.lit(3_600_000_000.0)
     return per_file.select("source_file", day.alias("log_day"), "first_arrival", "last_arrival",
                            "deliveries", "lines", late.alias("hours_late"))
+
+
+def dated_train_lines(lines: DataFrame) -> DataFrame:
+    """Valid training lines with their ``log_day`` (NULL for a path without a date)."""
+    return valid_train_lines(lines).withColumn("log_day", log_day(F.col("source_file")))

@@ -1,8 +1,12 @@
 """Validation rules, quarantine, exact duplicates and lookup key audits."""
 
+from functools import reduce
+from operator import mul, or_
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adpulse.columns import IDENTIFIERS, LOG_COLUMNS, LOOKUPS
+from adpulse.operators.attach import attach_values, value_table
 
 
 def _rule(cond: Column) -> Column:
@@ -109,3 +113,26 @@ def profile_conflicts(profile: DataFrame) -> DataFrame:
                     .withColumn("versions", F.count(F.lit(1)).over(w))
                     .where(F.col("_rows") > 1)
                     .select("user_id", "gender", "age", "copies", "versions"))
+
+
+def null_key_blowup(log: DataFrame, lookups: dict) -> DataFrame:
+    """Per lookup, what NULL keys of the log become in the NULL-matching enrichment joins.
+
+    ``null_log_rows`` times ``rows_per_null_key`` is the size of that lookup's join;
+    ``null_enriched_rows`` counts the rows of the whole star join whose key is NULL, as sums
+    of products of match counts, so the joins themselves never run.
+    """
+    keys = {name: LOOKUPS[name][0] for name in lookups}
+    nulls = log.select(*keys.values()).where(reduce(or_, [F.col(k).isNull() for k in keys.values()]))
+    matches = value_table([(name, [k], lookups[name].groupBy(k).agg(F.count(F.lit(1)).alias("value"))) for name, k in keys.items()])
+    counted = attach_values(nulls, matches, [(name, [k]) for name, k in keys.items()])
+    product = reduce(mul, [F.coalesce(F.col(name), F.lit(0)) for name in keys])
+    sums = counted.agg(F.array(*[F.struct(
+        F.lit(name).alias("lookup"), F.count_if(F.col(k).isNull()).alias("null_log_rows"),
+        F.coalesce(F.sum(F.when(F.col(k).isNull(), product)), F.lit(0)).alias("null_enriched_rows")) for name, k in keys.items()]).alias("_all"))
+    per_key = reduce(DataFrame.unionByName, [
+        lookups[name].agg(F.count_if(F.col(k).isNull()).alias("rows_per_null_key")).select(F.lit(name).alias("lookup"), "*")
+        for name, k in keys.items()])
+    return (sums.select(F.inline("_all")).join(per_key, "lookup")
+            .select("lookup", "null_log_rows", "rows_per_null_key",
+                    (F.col("null_log_rows") * F.col("rows_per_null_key")).alias("null_join_rows"), "null_enriched_rows"))

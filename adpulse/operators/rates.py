@@ -3,9 +3,8 @@
 Rates are aggregated from the **base** rows and joined back null-safely, so the plan grows
 linearly with the number of rates.  Each aggregate's partial step combines hot keys
 map-side; each result (one row per key value) is joined back.  Several rates at once are
-written first, so that Spark knows their sizes and broadcasts the small ones instead of
-shuffling the wide rows once for each.  Callers should hand in a materialised table so
-the rows are computed once rather than once per rate.
+written as one table and attached together (:mod:`adpulse.operators.attach`).  Callers
+should hand in a materialised table so the rows are computed once rather than once per rate.
 """
 
 from functools import reduce
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from adpulse.columns import IDENTIFIERS, LABEL_SOURCE, PAIR_KEYS
 from adpulse.functions import click_rate, position_normalize
-from adpulse.plans.materialize import materialize
+from adpulse.operators.attach import attach_values, value_table
 
 
 def click_totals(rows: DataFrame, keys) -> DataFrame:
@@ -49,15 +48,17 @@ def attach_rates(rows: DataFrame, targets) -> DataFrame:
     """Add one normalised rate column per ``(out_col, keys)`` target, every rate
     aggregated over ``rows``; the row count is unchanged.
 
-    Each target's totals come from its own narrow aggregate of ``rows`` (the scan reads
-    only the keys, click and impression) and are written before any of them is joined.
+    Each target's totals come from its own narrow aggregate of ``rows``: the scan reads
+    only the keys, click and impression.
     """
-    tables = [(name, keys, materialize(rows.sparkSession, click_totals(rows, keys).select(*keys, "click_rate"), name))
-              for name, keys in targets]
-    out = rows
-    for name, keys, totals in tables:
-        out = _join_rate(out, totals, keys, name, True)
-    return out
+    table = value_table([(name, keys, click_totals(rows, keys).select(*keys, F.col("click_rate").alias("value")))
+                         for name, keys in targets])
+    return normalize_rates(attach_values(rows, table, targets), [name for name, _ in targets])
+
+
+def normalize_rates(rows: DataFrame, names) -> DataFrame:
+    """Scale the rate columns ``names`` by each row's position over depth."""
+    return rows.withColumns({n: position_normalize(F.col(n), F.col("position"), F.col("depth")) for n in names})
 
 
 IDENTIFIER_TARGETS = [(f"{x}_rate_norm", [x]) for x in IDENTIFIERS]

@@ -14,7 +14,7 @@ from adpulse.columns import (ASSEMBLED_BLOCKS, CATEGORICAL_COLUMNS, LOG_COLUMNS,
                              UNLABELLED_COLUMNS)
 from adpulse.operators import enrich as enr
 from adpulse.operators import model as m
-from adpulse.operators.ranking import dense_rank_within
+from adpulse.operators.encoding import SlotEncoder, category_index
 from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, pair_labelled_log, rated_log
 from adpulse.plans.reference_sql import rated_ctes as rated_ctes_sql
@@ -33,32 +33,25 @@ def labelled_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Da
 
 # ---------------------------------------------------------------- encoding
 
-def category_index(rated: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
-    """``column, value, rows, idx``: each non-NULL value's zero-based frequency rank.
-
-    Computed with DataFrame operations - value counts, then a rank over a global sort -
-    so no vocabulary is gathered on the driver or in one task.
-    """
-    entries = [F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]
-    counts = (rated.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-                   .where(F.col("value").isNotNull())
-                   .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
-    ranked = dense_rank_within(counts, "column", [F.col("rows").desc(), F.col("value").asc()], "_pos")
-    return ranked.select("column", "value", "rows", F.col("_pos").cast("double").alias("idx"))
-
-
 def index_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct value of the nine categorical columns with its frequency rank."""
     return category_index(pair_labelled_log(spark, data_dir))
 
 
 def one_hot(rated: DataFrame, column: str = "user_id", mode: str = "keep") -> DataFrame:
-    """``value, width, active`` per row for one categorical column."""
-    enc = m.encoding_pipeline([column], blocks=None, mode=mode).fit(rated)
-    out = enc.transform(rated)
-    vec = F.col(m.onehot_col(column))
-    return out.select(F.col(column).alias("value"), m.vector_width(vec).alias("width"),
-                      m.active_slot(vec).alias("active"))
+    """``value, width, active`` per row for one categorical column.
+
+    In ``"keep"`` mode NULL and unseen values set no slot; in ``"error"`` mode a NULL fails
+    the job and the rarest value has no slot, so the block is one narrower.
+    """
+    if mode not in ("keep", "error"):
+        raise ValueError("mode is 'keep' or 'error'")
+    encoder = SlotEncoder(rated, [column])
+    slot, width = F.col(f"{column}_slot"), encoder.widths[column]
+    if mode == "error":
+        width -= 1
+        slot = F.when(slot.isNull(), F.raise_error(F.lit(f"{column} has a value without a slot")).cast("int")).when(slot < width, slot)
+    return encoder.encode(rated).select(F.col(column).alias("value"), F.lit(width).alias("width"), slot.alias("active"))
 
 
 def one_hot_encode_job(spark: SparkSession, data_dir: str, column: str = "user_id",
@@ -69,24 +62,22 @@ def one_hot_encode_job(spark: SparkSession, data_dir: str, column: str = "user_i
 
 def encode_categoricals_job(spark: SparkSession, data_dir: str,
                             shown=("user_id", "ad_id")) -> DataFrame:
-    """The nine columns indexed and one-hot encoded in one pipeline; the value, index,
-    active slot and width of the ``shown`` columns are returned."""
+    """The nine columns encoded together; the value, index, active slot and width of the
+    ``shown`` columns are returned.  NULL has the index behind the last slot."""
     rated = labelled_table(spark, data_dir)
-    encoded = m.encoding_pipeline(blocks=None).fit(rated).transform(rated)
+    encoder = SlotEncoder(rated, CATEGORICAL_COLUMNS)
     cols = []
     for c in shown:
-        vec = F.col(m.onehot_col(c))
-        cols += [F.col(c), F.col(m.index_col(c)).alias(f"{c}_idx"),
-                 m.active_slot(vec).alias(f"{c}_active"), m.vector_width(vec).alias(f"{c}_width")]
-    return encoded.select(*cols)
+        slot, width = F.col(f"{c}_slot"), F.lit(encoder.widths[c])
+        cols += [F.col(c), F.coalesce(slot, width).cast("double").alias(f"{c}_idx"), slot.alias(f"{c}_active"), width.alias(f"{c}_width")]
+    return encoder.encode(rated).select(*cols)
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight blocks concatenated in the fixed order: width and active positions."""
+    """The eight blocks side by side in the fixed order: width and active positions."""
     rated = labelled_table(spark, data_dir)
-    encoded = m.encoding_pipeline().fit(rated).transform(rated)
-    return encoded.select(*ASSEMBLED_BLOCKS, m.vector_width(F.col("features")).alias("features_width"),
-                          m.active_positions(F.col("features")).alias("active"))
+    encoder = SlotEncoder(rated, ASSEMBLED_BLOCKS)
+    return encoder.encode(rated).select(*ASSEMBLED_BLOCKS, F.lit(encoder.width).alias("features_width"), encoder.active().alias("active"))
 
 
 # ---------------------------------------------------------------- training set and forest
