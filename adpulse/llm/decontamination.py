@@ -6,6 +6,8 @@ eight-byte q-grams are counted in overlapping bands of diagonals; regions that r
 bound are verified by banded alignment.
 """
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,6 @@ from adpulse.llm.texts import NOT_SPACE, distinct, map_texts
 from adpulse.sources.tables import read_table
 
 Q = 8
-#: Items with fewer characters are no evidence of a leak.
-MIN_BYTES = 24
 #: Bytes of benchmark text that travel to every task at once; more are searched in turns.
 TURN_BYTES = 4 << 20
 
@@ -67,7 +67,8 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], edit_share: float):
         items = [plain(np.frombuffer(t.strip().encode(), np.uint8))[0] for t in texts]
-        used = [i for i, x in enumerate(items) if len(x) >= MIN_BYTES]
+        self.short = [(i, x.tobytes()) for i, x in zip(ids, items) if 0 < len(x) < Q]
+        used = [i for i, x in enumerate(items) if len(x) >= Q]
         self.ids, self.items = np.array([ids[i] for i in used], np.int64), [items[i] for i in used]
         size = np.array([len(x) for x in self.items], np.int64)
         self.budget = np.minimum((size * edit_share).astype(np.int64), (size - Q) // Q)
@@ -125,6 +126,11 @@ class ItemIndex:
             if edits <= self.budget[i] and edits < found.get((text, i), (1 << 20,))[0]:
                 found[text, i] = edits, max(end - len(self.items[i]), 0), end
         start = np.cumsum([0, *(len(d) + 1 for d in docs)])
+        for number, item in self.short:  # too short for a q-gram: whole words, as they are
+            for match in re.finditer(rb"(?<![^ ])" + re.escape(item) + rb"(?![^ ])", data.tobytes()):
+                text = int(np.searchsorted(firsts, match.start(), side="right")) - 1
+                first, last = (int(old[x] - start[text]) for x in (match.start(), match.end() - 1))
+                yield text, number, 0, first, last + 1
         for (text, i), (edits, a, b) in sorted(found.items()):
             a, b = (int(old[min(firsts[text] + x, len(old) - 1)] - start[text]) for x in (a, b))
             yield text, self.ids[i], edits, a, min(b, len(docs[text]))
@@ -136,14 +142,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: f
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
     columns are ignored.  Returns one row per document and item found: ``doc_id, item_id,
     edits, start_byte, end_byte`` with the place in the UTF-8 text.  Case of A-Z and the
-    kind and amount of white space do not count.  Null texts hold nothing, and items under
-    24 bytes are left out.  The benchmark is searched in turns of bounded size, so it may
+    kind and amount of white space do not count.  Null texts hold nothing, short items allow no edits, and those under
+    eight bytes must occur as whole words.  The benchmark is searched in turns of bounded size, so it may
     be larger than a task's memory.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, edits int, start_byte long, end_byte long"
     size = F.octet_length("text")
-    items = benchmark.select("item_id", "text").where(size >= MIN_BYTES).distinct()
+    items = benchmark.select("item_id", "text").where(size > 0).distinct()
     turns = int((items.agg(F.sum(size)).first()[0] or 0) // TURN_BYTES) + 1
     found = spark.createDataFrame([], schema)
     for turn in range(turns):

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.texts import EXACT_VALUES, blocks, distinct, hash_runs
+from adpulse.llm.texts import EXACT_VALUES, blocks, distinct, hash_runs, release_memory
 from adpulse.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -202,8 +202,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS,
                 if tokens >= GROUP_TOKENS or len(ids) >= GROUP_DOCS:
                     yield from close(keys, ids)
                     keys, ids, tokens = [], [], 0
+            release_memory()
         if ids:
             yield from close(keys, ids)
+        del keys, ids, encoder
+        release_memory()
 
     place = F.xxhash64(F.lit("group"), "doc_id")
     dealt = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))

@@ -1,7 +1,7 @@
 """Leaked credentials in texts, with false positives removed by a random forest.
 
-Candidates are private-key blocks, and long runs of key characters with a digit among them
-elsewhere.  Each is described by its format, its length, how well its characters follow each other as in the corpus, how much of it
+Candidates are private-key blocks, values that a credential's name or a login introduces,
+and long runs of key characters with a digit among them elsewhere.  Each is described by its format, its length, how well its characters follow each other as in the corpus, how much of it
 common words cover, path and separator signs, and the words around it.  Findings that
 strong evidence labels on either side train the forest, which judges all candidates.
 """
@@ -42,6 +42,10 @@ WEB_TOKEN = re.compile(rb"eyJ[\w-]{10,}")
 #: A private key with its body lines; where its end is missing, the full lines after its head.
 KEY_BLOCK = re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
                        rb"(?:(?:(?!-----).)*-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----|(?:(?:\s|\\[rn])+[A-Za-z0-9+/=]{40,})*)", re.S)
+#: A value that a credential's name or a login in an address introduces, whatever its signs.
+NAMED = re.compile(rb"""(?:token|secret|passw|passphrase|pwd|api.?key|credential|access.?key)[\w.-]{0,24}["']?\s{0,3}[:=]\s{0,3}"""
+                   rb"""(?:"([^"\s]{4,})"|'([^'\s]{4,})'|([^\s"'<>]{4,}))""", re.I)
+LOGIN = re.compile(rb"://[^\s:/@]*+:([^\s/@]+)@")
 #: A value looks random if its characters follow each other so rarely (mean logarithm), or
 #: if digits and other signs take turns so often.
 RANDOM_TRANSITION, RANDOM_SWITCHES = -3.3, 0.15
@@ -128,6 +132,18 @@ def candidates(docs: DataFrame) -> DataFrame:
                 inside[firsts[i] + a:firsts[i] + b] = True
                 features = describe(block[0], text[max(a - 64, 0):a], text[b:b + 1], transitions)
                 rows.append((keys[0][i], a, b, block[0].decode(), known_label(block[0], features), features))
+            named = [m.span(m.lastindex) for m in NAMED.finditer(text)] if b"=" in text or b":" in text else []
+            named += [m.span(1) for m in LOGIN.finditer(text)] if b"://" in text else []
+            for a, b in sorted(named):
+                b = a + len(text[a:b].rstrip(b".,;)]}"))
+                if b - a < 4 or inside[firsts[i] + a:firsts[i] + b].any():
+                    continue
+                inside[firsts[i] + a:firsts[i] + b] = True
+                features = describe(text[a:b], text[max(a - 64, 0):a], text[b:b + 1], transitions)
+                if text[a + 1:b].isalpha() and text[a + 1:b].islower() and not features[FEATURES.index("quoted")]:
+                    continue  # a word of the text, as in: password: required
+                features[FEATURES.index("secret_name")] = 1.0
+                rows.append((keys[0][i], a, b, text[a:b].decode("utf-8", "replace"), known_label(text[a:b], features), features))
         long &= ~inside[starts] & ~inside[ends - 1]
         for a, b in zip(starts[long].tolist(), ends[long].tolist()):
             i = int(np.searchsorted(firsts, a, side="right")) - 1
@@ -156,7 +172,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored and null texts hold
     nothing.  ``labelled`` may give findings of your own with ``value`` and ``label`` (1 for
     a credential); they replace the built-in labels of equal values.  A private key is one
-    finding with all its lines, and values may be of any length.  A finding stays if the
+    finding with all its lines.  Named values may have any signs and four bytes or more; others
+    are runs of twelve key characters or more with a digit.  A finding stays if the
     forest's ``score`` is above one half; private keys and values in an issuer's format
     score 1 unless they are labelled harmless.  Where all labelled findings are of one class
     there is nothing to learn, and the labels themselves decide.

@@ -5,13 +5,15 @@ with numpy, in slices of bounded size, so a very long document costs no more mem
 many short ones.
 """
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -109,7 +111,7 @@ def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int):
 
 
 def blocks(texts: pa.Array):
-    """Cut a binary column into runs of about two megabytes: (first row, end row, texts)."""
+    """Cut a binary column into runs of about a megabyte: (first row, end row, texts)."""
     length = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     block = (np.cumsum(length) - length) // BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)] if len(texts) else [0]
@@ -117,8 +119,20 @@ def blocks(texts: pa.Array):
         yield a, b, [t or b"" for t in texts[a:b].to_pylist()]
 
 
+def release_memory():
+    """Give memory that is no longer used back to the machine.
+
+    Spark keeps Python workers for later tasks; without this each would hold on to the most
+    it ever needed, also while the next stage's workers run beside it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_texts(df: DataFrame, keys: list[str], text: str, function, schema: str) -> DataFrame:
-    """Apply ``function(keys, docs) -> columns`` to blocks of about two megabytes of text.
+    """Apply ``function(keys, docs) -> columns`` to blocks of about a megabyte of text.
 
     ``keys`` holds one numpy array per key column, ``docs`` the UTF-8 bytes (empty for null);
     the result is one array or Arrow array per column of ``schema``.
@@ -132,6 +146,8 @@ def map_texts(df: DataFrame, keys: list[str], text: str, function, schema: str)
                 out = function([c[a:b] for c in columns], docs)
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x) for x in out], names=names)
+                del out, docs
+            release_memory()
 
     source = df.select(*keys, F.col(text).cast("binary").alias("_text"))
     return source.mapInArrow(run, schema)

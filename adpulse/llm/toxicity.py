@@ -55,20 +55,19 @@ def _distinct(patterns, owners, docs: int):
 def telling_patterns(sample: DataFrame, limit: int) -> np.ndarray:
     """The patterns that labelled toxic texts contain too often for chance, strongest first.
 
-    ``sample`` has ``toxic`` and ``text``.  A pattern counts if so many toxic texts among
+    ``sample`` has ``toxic``, ``text`` and ``weight``, the labelled rows each one stands for.  A pattern counts if so many toxic texts among
     those holding it are very unlikely by chance.
     """
     def count(keys, docs):
         patterns, owners = _distinct(*word_patterns(docs), len(docs))
         values, where = np.unique(patterns, return_inverse=True)
-        toxic = np.bincount(where, keys[0][owners].astype(float), len(values))
-        n = np.bincount(where, minlength=len(values))
-        return [values.view(np.int64), toxic.astype(np.int64), n.astype(np.int64)]
+        toxic = np.bincount(where, (keys[0] * keys[1])[owners], len(values))
+        return [values.view(np.int64), toxic, np.bincount(where, keys[1][owners], len(values))]
 
-    rate, rows = sample.agg(F.avg("toxic"), F.count("*")).first()
+    rate, rows = sample.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight"), F.count("*")).first()
     if not rows or not 0 < rate < 1:
         return np.zeros(0, np.uint64)
-    counts = (map_texts(sample, ["toxic"], "text", count, "pattern long, toxic long, n long")
+    counts = (map_texts(sample, ["toxic", "weight"], "text", count, "pattern long, toxic double, n double")
               .groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
     share = F.col("toxic") / F.col("n")
     surprise = F.col("toxic") * F.log(share / rate) + F.when(
