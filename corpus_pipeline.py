@@ -21,33 +21,44 @@ TOXIC_FROM = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose toxicity score reaches 0.3."""
+    """Drop documents whose toxicity score reaches 0.3.
+
+    Null and empty texts score like texts without any toxic word.  Without toxic labels
+    nothing is dropped unless the labelled share itself reaches 0.3.
+    """
     return without(docs, score_toxicity(docs, read_table(spark, data_dir, "labels")).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group (five words, 80 %)."""
+    """Keep the first document of each near-duplicate group (five words, 80 %).
+
+    Null texts and texts without words have no duplicates and stay.
+    """
     return without(docs, near_duplicate_components(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null texts hold none and stay."""
     return without(docs, find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials in the texts by ``[SECRET]`` and keep the documents."""
-    secrets = find_secrets(docs).groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
-    longest_first = F.transform(F.sort_array(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False), lambda x: x["v"])
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit("[SECRET]")))
-    out = docs.join(small_side(secrets), "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(docs.columns)
+    """Replace credentials in the texts by ``[SECRET]`` and keep the documents.
+
+    A null text stays null; ``n_chars``, where there is one, follows a changed text.
+    """
+    secrets = find_secrets(docs).groupBy("doc_id").agg(F.collect_set("value").alias("found"))
+    values = F.transform(F.col("secrets.found"), lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))
+    longest_first = F.transform(F.sort_array(values, asc=False), lambda x: x["v"])
+    masked = F.aggregate(longest_first, F.col("docs.text"), lambda text, value: F.replace(text, value, F.lit("[SECRET]")))
+    new = {"text": masked, "n_chars": F.length(masked)}
+    joined = docs.alias("docs").join(small_side(secrets).alias("secrets"), F.col("docs.doc_id") == F.col("secrets.doc_id"), "left")
+    old = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    return joined.select(*[F.when(F.col("secrets.doc_id").isNull(), old[c]).otherwise(new.get(c, old[c])).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 tokens."""
+    """Pack what is left into sequences of 2,048 tokens; a null text is a single end token."""
     return pack_documents(docs, read_tokenizer(), added=read_added_tokens())
 
 
