@@ -58,7 +58,7 @@ def log_quality_report(log: DataFrame) -> DataFrame:
     stacked = with_repeats.select(
         "_total", F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("rows"))
                                       for n in names])).alias("_e"))
-    return stacked.select("_e.rule", "_e.rows", (F.col("_e.rows") / F.col("_total")).alias("share"))
+    return stacked.select("_e.rule", "_e.rows", F.try_divide("_e.rows", "_total").alias("share"))
 
 
 def with_reasons(log: DataFrame) -> DataFrame:

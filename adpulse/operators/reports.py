@@ -77,6 +77,12 @@ def _unpivot(df: DataFrame, columns, name: str = "identifier", value: str = "val
     return df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
+def _row_for_each(report: DataFrame, name: str, values, counts) -> DataFrame:
+    """The report with a row for every one of ``values``; those it lacks count 0."""
+    names = report.sparkSession.createDataFrame([(v,) for v in values], f"{name} string")
+    return names.join(report, name, "left").fillna(0, subset=counts)
+
+
 def unseen_category_rate(log: DataFrame, unlabelled: DataFrame, identifiers=IDENTIFIERS) -> DataFrame:
     """Per identifier: unlabelled rows whose value is NULL, or never seen in the log.
 
@@ -91,8 +97,9 @@ def unseen_category_rate(log: DataFrame, unlabelled: DataFrame, identifiers=IDEN
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("null_rows"),
         F.count_if(F.col("value").isNotNull() & F.col("_seen").isNull()).alias("unseen_rows"))
+    out = _row_for_each(out, "identifier", identifiers, ["rows", "null_rows", "unseen_rows"])
     return out.select("identifier", "rows", "null_rows", "unseen_rows",
-                      (F.col("unseen_rows") / F.col("rows")).alias("unseen_share"))
+                      F.try_divide("unseen_rows", "rows").alias("unseen_share"))
 
 
 def lookup_coverage(log: DataFrame, lookups: dict) -> DataFrame:
@@ -112,8 +119,9 @@ def lookup_coverage(log: DataFrame, lookups: dict) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_n").isNotNull()).alias("matched_rows"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("join_rows"))
+    out = _row_for_each(out, "lookup", LOOKUPS, ["rows", "matched_rows", "join_rows"])
     return out.select("lookup", "rows", "matched_rows",
-                      (F.col("matched_rows") / F.col("rows")).alias("matched_share"), "join_rows")
+                      F.try_divide("matched_rows", "rows").alias("matched_share"), "join_rows")
 
 
 def label_summary(rated: DataFrame, label: str = "pair_rate_norm") -> DataFrame:

@@ -10,6 +10,8 @@ columns (``enforceSchema=False``), so a file with other columns is rejected inst
 being bound by position.
 """
 
+import uuid
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,9 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
 # On read, an unquoted empty field is NULL and a quoted empty field is the empty string;
-# the NUL-like control character below stands for "no other null spelling".
+# the null spelling below is drawn anew in every process, so that no text is ever equal to it.
 _READ_OPTIONS = {
-    "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "\u0001",
+    "quote": '"', "escape": '"', "emptyValue": "", "nullValue": f"null-{uuid.uuid4().hex}",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "mode": "FAILFAST", "lineSep": "\n",
 }

@@ -8,7 +8,9 @@ more files have landed resumes from the checkpoints and counts every line once.
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adpulse.columns import LINES_SCHEMA
 from adpulse.operators import enrich as enr
+from adpulse.operators.delivery import valid_train_lines
 from adpulse.streaming import aggregates as agg
 from adpulse.streaming.lines import (read_line_stream, read_valid_stream, read_valid_table,
                                      start_dedupe, start_ingest)
@@ -29,7 +31,8 @@ def ingest_stream(spark: SparkSession, landing: str, root: str, feed: str = "tra
 def _gold(spark, root, name, aggregated_of, finish=None):
     silver = f"{root}/silver_train"
     if not path_exists(spark, f"{silver}/status=valid"):
-        return None
+        nothing = aggregated_of(valid_train_lines(spark.createDataFrame([], LINES_SCHEMA)))
+        return finish(nothing) if finish else nothing
     q = agg.start_snapshots(aggregated_of(read_valid_stream(spark, silver)), f"{root}/{name}",
                             f"{root}/checkpoints/{name}", finish, name=name)
     q.awaitTermination()
