@@ -129,6 +129,24 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data).select("label", "prediction")
 
 
+def feature_importance(run: ModelRun) -> DataFrame:
+    """``block, value, position, importance, block_importance`` of every slot of the fitted
+    forest: which identifier values its splits use, scaled to add up to 1."""
+    weights = m.forest().fit(run.labelled()).featureImportances.toArray().tolist()
+    columns, rows = m.vocabulary(run.encoder), []
+    labels = dict(zip(columns.getInputCols(), columns.labelsArray))
+    for block in ASSEMBLED_BLOCKS:
+        first = len(rows)
+        part = weights[first:first + len(labels[block])]
+        rows += [(block, value, first + i, weight, sum(part)) for i, (value, weight) in enumerate(zip(labels[block], part))]
+    return run.spark.createDataFrame(rows, "block string, value string, position int, importance double, block_importance double")
+
+
+def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of every identifier value for the default forest."""
+    return feature_importance(ModelRun(spark, data_dir))
+
+
 def evaluate_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the fitted forest over the labelled rows, and the label's deviation."""
     data = ModelRun(spark, data_dir).labelled()

@@ -107,3 +107,13 @@ def test_scoring_keeps_every_row_and_equal_inputs_score_equal(spark, sf0001):
         key = (r.user_id, r.gender, r.ad_id, r.query_id, r.keyword_id, r.title_id,
                r.description_id, r.advertiser_id)
         assert seen.setdefault(key, r.prediction) == r.prediction
+
+
+def test_importances_cover_every_slot_and_add_up(spark, sf0001):
+    rows = mj.forest_feature_importance_job(spark, sf0001).collect()
+    wide = mj.assemble_features_job(spark, sf0001).select("features_width").first()[0]
+    assert sorted(r.position for r in rows) == list(range(wide))
+    assert len({(r.block, r.value) for r in rows}) == wide
+    assert min(r.importance for r in rows) >= 0 and sum(r.importance for r in rows) == pytest.approx(1)
+    assert sum(r.importance > 0 for r in rows) <= 620
+    assert sum({r.block: r.block_importance for r in rows}.values()) == pytest.approx(1)
