@@ -10,16 +10,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.columns import (ASSEMBLED_BLOCKS, CATEGORICAL_COLUMNS, LOG_COLUMNS, RATE_COLUMNS,
-                             UNLABELLED_COLUMNS)
+from adpulse.columns import (ASSEMBLED_BLOCKS, CATEGORICAL_COLUMNS, ENRICHED_COLUMNS, LOG_COLUMNS, PAIR_KEYS,
+                             RATE_COLUMNS, UNLABELLED_COLUMNS)
 from adpulse.operators import enrich as enr
 from adpulse.operators import model as m
+from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.encoding import SlotEncoder, category_index
+from adpulse.operators.pairs import keep_top_pairs
+from adpulse.operators.rates import attach_rate, pair_rate_label
 from adpulse.plans.materialize import materialize
 from adpulse.plans.preparation import DEFAULT_N, pair_labelled_log, rated_log
 from adpulse.plans.reference_sql import rated_ctes as rated_ctes_sql
 from adpulse.plans.staging import run_stage, work_folder
-from adpulse.sources.tables import read_ad_log, read_lookups, read_unlabelled_log
+from adpulse.sources.tables import read_ad_log, read_log_lines, read_lookups, read_unlabelled_log
 
 
 def rated_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
@@ -283,6 +286,35 @@ def score_unlabelled_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*UNLABELLED_COLUMNS, "gender", "age", "prediction")
 
 
+def backtest(lines: DataFrame, lookups: dict, split: str, n: int = DEFAULT_N) -> DataFrame:
+    """Train on the log days before ``split`` and score the lines of the days from then on.
+
+    ``lines`` are dated training lines; those without a log day take no part.  Pair choice,
+    vocabularies, labels and forest come from early lines only.  Every late line that all
+    lookups know is scored; ``label`` is its pair's normalised click rate over the late rows.
+    The RMSE over rows with a label is written as a report to the run's folder.
+    """
+    spark = lines.sparkSession
+    early = enr.enrich(keep_top_pairs(lines.where(F.col("log_day") < split).select(*LOG_COLUMNS), n), lookups)
+    early = pair_rate_label(materialize(spark, early.select(*ENRICHED_COLUMNS), "early_enriched"))
+    run = ModelRun(spark, rated=materialize(spark, early, "early_labelled"))
+    model = m.forest().fit(run.labelled())
+    late = enr.enrich(lines.where(F.col("log_day") >= split), lookups)
+    late = materialize(spark, late.select(*lines.columns, "gender"), "late_enriched")
+    scored = model.transform(run.encoder.transform(attach_rate(late, PAIR_KEYS, "label")))
+    scored = materialize(spark, scored.select(
+        "source_file", "line_no", "log_day", "ad_id", "query_id", "user_id", "depth", "position", "label", "prediction"), "backtest")
+    report = scored.agg(F.count("label").alias("rows"), F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"))
+    write_metrics(spark, run.root, report.first().asDict())
+    return scored
+
+
+def backtest_click_rate_model_job(spark: SparkSession, data_dir: str, split: str = "2026-03-15") -> DataFrame:
+    """The click-rate forest of the early log days, applied to the later days."""
+    lines = materialize(spark, dated_train_lines(read_log_lines(spark, data_dir)), "dated_lines")
+    return backtest(lines, read_lookups(spark, data_dir), split)
+
+
 def fit_and_save_pipeline(spark: SparkSession, data_dir: str, path: str,
                           n: int = DEFAULT_N) -> str:
     """Fit the encoder and the default forest on the rated log and save both as one

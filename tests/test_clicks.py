@@ -10,6 +10,7 @@ from adpulse.columns import LINES_SCHEMA
 from adpulse.operators import attach, history, rates
 from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.logistic import CLICK_COLUMNS, ClickModel
+from adpulse.operators.slots import ad_and_slot_effects
 from adpulse.plans import click_jobs as jobs
 from adpulse.sources.tables import read_ad_log
 from tests.oracle import assert_same
@@ -21,7 +22,9 @@ from tests.oracle import assert_same
     (jobs.rate_feature_drift_job, jobs.RATE_FEATURE_DRIFT_SQL),
     (jobs.score_with_backoff_rates_job, jobs.SCORE_WITH_BACKOFF_RATES_SQL),
     (jobs.query_ad_text_similarity_job, jobs.QUERY_AD_TEXT_SIMILARITY_SQL),
-    (jobs.lookup_null_key_blowup_job, jobs.LOOKUP_NULL_KEY_BLOWUP_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+    (jobs.lookup_null_key_blowup_job, jobs.LOOKUP_NULL_KEY_BLOWUP_SQL),
+    (jobs.ad_word_lift_job, jobs.AD_WORD_LIFT_SQL),
+    (jobs.match_ads_to_queries_job, jobs.MATCH_ADS_TO_QUERIES_SQL)], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_equals_sql(spark, request, folder, job, sql):
     data = request.getfixturevalue(folder)
     assert_same(job(spark, data), data, sql, digits=8)
@@ -84,3 +87,29 @@ def test_click_model_minimises_the_penalised_likelihood(spark, sf0001):
     assert np.allclose(used.prediction, 1 / (1 + np.exp(-x @ beta)), rtol=5e-3)
     with pytest.raises(ValueError):
         ClickModel(log.where("click = 0"))
+
+
+def _slot_log(spark, rows):
+    return spark.createDataFrame(rows, "ad_id string, depth int, position int, click int, impression int")
+
+
+def test_expected_clicks_add_up_per_ad_and_slot(spark, sf0001):
+    rows = ad_and_slot_effects(read_ad_log(spark, sf0001)).toPandas()
+    assert (rows[["ad_rate", "slot_factor", "expected_clicks"]] >= 0).all(axis=None)
+    for keys in (["ad_id"], ["depth", "position"]):
+        sums = rows.groupby(keys, dropna=False)[["clicks", "expected_clicks"]].sum()
+        assert np.allclose(sums.clicks, sums.expected_clicks, rtol=1e-3)
+    assert (rows.impressions * rows.slot_factor).sum() == pytest.approx(rows.impressions.sum())
+
+
+def test_planted_ad_and_slot_effects_come_back(spark):
+    # made-up clicks that are exactly ad rate x slot factor, one ad without a name, one never clicked
+    ads, slots = {"a": 0.1, "b": 0.3, None: 0.2, "never": 0.0}, {(1, 1): 1.0, (2, 1): 2.0, (2, 2): 0.5, (3, 3): 0.0}
+    log = [(ad, *slot, round(1000 * n * rate * factor), 1000 * n) for i, (ad, rate) in enumerate(ads.items())
+           for j, (slot, factor) in enumerate(slots.items()) for n in [1 + (i + j) % 3]]
+    invalid = [("a", 1, 2, 5, 10), ("a", 1, 1, 11, 10), ("a", 1, 1, None, 10), ("a", None, 1, 1, 10)]
+    found = ad_and_slot_effects(_slot_log(spark, log + invalid)).collect()
+    assert len(found) == 16 and all(r.expected_clicks == pytest.approx(r.clicks, rel=1e-4) for r in found)
+    unclicked = ad_and_slot_effects(_slot_log(spark, [("a", 1, 1, 0, 5), ("b", 2, 1, 0, 5)])).collect()
+    assert [(r.ad_rate, r.slot_factor, r.expected_clicks) for r in unclicked] == [(0, 0, 0)] * 2
+    assert ad_and_slot_effects(_slot_log(spark, [])).collect() == []

@@ -4,7 +4,9 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from adpulse.operators import model as m
+from adpulse.operators.delivery import dated_train_lines
 from adpulse.plans import model_jobs as mj
+from adpulse.sources.tables import read_log_lines, read_lookups
 from tests.oracle import assert_same, duck
 
 EXACT = [
@@ -117,3 +119,22 @@ def test_importances_cover_every_slot_and_add_up(spark, sf0001):
     assert min(r.importance for r in rows) >= 0 and sum(r.importance for r in rows) == pytest.approx(1)
     assert sum(r.importance > 0 for r in rows) <= 620
     assert sum({r.block: r.block_importance for r in rows}.values()) == pytest.approx(1)
+
+
+def test_late_clicks_change_no_prediction_of_the_backtest(spark, sf0001):
+    lines, lookups, split = dated_train_lines(read_log_lines(spark, sf0001)), read_lookups(spark, sf0001), "2026-03-15"
+    late = m.F.col("log_day") >= split
+    key = lambda r: (r.source_file, r.line_no)
+    rows = sorted(mj.backtest(lines, lookups, split).collect(), key=key)
+    unclicked = lines.withColumn("click", m.F.when(late, 0).otherwise(m.F.col("click")))
+    other = sorted(mj.backtest(unclicked, lookups, split).collect(), key=key)
+    assert rows and list(map(key, rows)) == list(map(key, other))
+    assert [r.prediction for r in rows] == pytest.approx([r.prediction for r in other])
+    assert {r.label for r in other} <= {0.0, None} and any(r.label for r in rows)
+    assert all(str(r.log_day) >= split and 0 <= r.prediction <= 1 for r in rows)
+    joined = mj.enr.enrich(lines.where(late), lookups)
+    assert len(rows) == joined.count()
+    clicks = {tuple(r)[:2]: r for r in joined.groupBy("ad_id", "query_id").agg(m.F.sum("click").alias("c"), m.F.sum("impression").alias("i")).collect()}
+    for r in rows:
+        total = clicks[r.ad_id, r.query_id]
+        assert r.label == (pytest.approx(total.c / total.i * r.position / r.depth) if total.i and r.depth else None)
