@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adpulse.columns import (ASSEMBLED_BLOCKS, CATEGORICAL_COLUMNS, ENRICHED_COLUMNS, LOG_COLUMNS, PAIR_KEYS,
                              RATE_COLUMNS, UNLABELLED_COLUMNS)
+from adpulse.functions import click_rate
 from adpulse.operators import enrich as enr
 from adpulse.operators import model as m
+from adpulse.operators.backoff import backoff_rates
+from adpulse.operators.comparison import compare_models
 from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.encoding import SlotEncoder, category_index
+from adpulse.operators.logistic import ClickModel
 from adpulse.operators.pairs import keep_top_pairs
 from adpulse.operators.rates import attach_rate, pair_rate_label
 from adpulse.plans.materialize import materialize
@@ -302,8 +306,7 @@ def backtest(lines: DataFrame, lookups: dict, split: str, n: int = DEFAULT_N) ->
     late = enr.enrich(lines.where(F.col("log_day") >= split), lookups)
     late = materialize(spark, late.select(*lines.columns, "gender"), "late_enriched")
     scored = model.transform(run.encoder.transform(attach_rate(late, PAIR_KEYS, "label")))
-    scored = materialize(spark, scored.select(
-        "source_file", "line_no", "log_day", "ad_id", "query_id", "user_id", "depth", "position", "label", "prediction"), "backtest")
+    scored = materialize(spark, scored.select(*lines.columns, "label", "prediction"), "backtest")
     report = scored.agg(F.count("label").alias("rows"), F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"))
     write_metrics(spark, run.root, report.first().asDict())
     return scored
@@ -312,7 +315,25 @@ def backtest(lines: DataFrame, lookups: dict, split: str, n: int = DEFAULT_N) ->
 def backtest_click_rate_model_job(spark: SparkSession, data_dir: str, split: str = "2026-03-15") -> DataFrame:
     """The click-rate forest of the early log days, applied to the later days."""
     lines = materialize(spark, dated_train_lines(read_log_lines(spark, data_dir)), "dated_lines")
-    return backtest(lines, read_lookups(spark, data_dir), split)
+    return backtest(lines, read_lookups(spark, data_dir), split).select(
+        "source_file", "line_no", "log_day", "ad_id", "query_id", "user_id", "depth", "position", "label", "prediction")
+
+
+def compare_click_models(lines: DataFrame, lookups: dict, split: str) -> DataFrame:
+    """Forest, logistic model, back-off rates and the plain average, built on the log days
+    before ``split`` and compared on the later lines that the forest can score."""
+    early = lines.where(F.col("log_day") < split).select(*LOG_COLUMNS)
+    rows = backtest(lines, lookups, split).select(
+        *LOG_COLUMNS, F.try_divide("prediction", F.col("position") / F.col("depth")).alias("forest"))
+    rows = backoff_rates(ClickModel(early).score(rows, "logistic"), early).withColumnRenamed("click_rate", "backoff")
+    average = early.agg(click_rate(F.sum("click"), F.sum("impression"))).first()[0]
+    return compare_models(rows.withColumn("average", F.lit(average).cast("double")), ["forest", "logistic", "backoff", "average"])
+
+
+def compare_click_models_job(spark: SparkSession, data_dir: str, split: str = "2026-03-15") -> DataFrame:
+    """Which of four click models of the early log days ranks and predicts later clicks best."""
+    lines = materialize(spark, dated_train_lines(read_log_lines(spark, data_dir)), "dated_lines")
+    return compare_click_models(lines, read_lookups(spark, data_dir), split)
 
 
 def fit_and_save_pipeline(spark: SparkSession, data_dir: str, path: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adpulse.columns import LINES_SCHEMA
 from adpulse.operators import attach, history, rates
+from adpulse.operators.comparison import compare_models
 from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.logistic import CLICK_COLUMNS, ClickModel
 from adpulse.operators.slots import ad_and_slot_effects
@@ -113,3 +114,17 @@ def test_planted_ad_and_slot_effects_come_back(spark):
     unclicked = ad_and_slot_effects(_slot_log(spark, [("a", 1, 1, 0, 5), ("b", 2, 1, 0, 5)])).collect()
     assert [(r.ad_rate, r.slot_factor, r.expected_clicks) for r in unclicked] == [(0, 0, 0)] * 2
     assert ad_and_slot_effects(_slot_log(spark, [])).collect() == []
+
+
+def test_model_comparison_equals_all_pairs_of_impressions(spark):
+    rng = np.random.default_rng(5)  # made-up rates with many ties
+    rows = [(int(rng.integers(0, n + 1)), int(n), float(rng.integers(0, 9)) / 10, float(rng.random()), 0.25) for n in rng.integers(0, 5, 80)]
+    table = spark.createDataFrame(rows, "click int, impression int, tied double, free double, same double")
+    found = {r.model: r for r in compare_models(table, ["tied", "free", "same"]).collect()}
+    for i, name in enumerate(["tied", "free", "same"], 2):
+        hit, miss = (np.array([r[i] for r in rows for _ in range(n(r))]) for n in (lambda r: r[0], lambda r: r[1] - r[0]))
+        higher = (hit[:, None] > miss).mean() + (hit[:, None] == miss).mean() / 2
+        error = np.sqrt((((1 - hit) ** 2).sum() + (miss ** 2).sum()) / (len(hit) + len(miss)))
+        assert tuple(found[name])[1:] == pytest.approx((len(hit) + len(miss), len(hit), higher, error, hit.sum() + miss.sum()))
+    assert found["same"].auc == 0.5
+    assert [tuple(r) for r in compare_models(table.limit(0), ["tied"]).collect()] == [("tied", 0, 0, None, None, 0.0)]
