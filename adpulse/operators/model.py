@@ -1,19 +1,23 @@
 """Encoding identifiers as one-hot blocks and the random-forest click-rate model.
 
-Encoding is one ``pyspark.ml`` pipeline: a multi-column ``StringIndexer`` (one pass over
-the data for all nine vocabularies, ordered by descending frequency with ties by value),
-a multi-column ``OneHotEncoder`` and a ``VectorAssembler`` over the eight blocks in the
-fixed order.  In ``"keep"`` mode NULL and unseen values get the extra index ``k`` and an
-all-zero block of width ``k``; in ``"error"`` mode blocks have ``k - 1`` slots and a NULL
-or unseen value fails the job.  The vocabularies are the fitted model: they travel to the
-executors with it.
+The model is one ``pyspark.ml`` pipeline: a multi-column ``StringIndexer`` (ordered by
+descending frequency with ties by value), a multi-column ``OneHotEncoder``, a
+``VectorAssembler`` over the eight blocks in the fixed order, and the forest.  In ``"keep"``
+mode NULL and unseen values get the extra index ``k`` and an all-zero block of width ``k``;
+in ``"error"`` mode blocks have ``k - 1`` slots and a NULL or unseen value fails the job.
+
+MLlib's forest bins every row across all slots, so rows and slots of a fit are bounded.  Slots
+go to the ``FIT_VALUES`` identifier values that explain most of the label's variance over all
+rows: 20 trees of depth 5 have at most 620 splits, and a value that no split uses need not have
+a slot.  Rows are a random sample of about ``FIT_ROWS``.  Vocabularies and memory thereby stay
+the same whatever the size of the log; folds, errors and scores cover all rows.
 """
 
+from itertools import zip_longest
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.columns import ASSEMBLED_BLOCKS, CATEGORICAL_COLUMNS, LABEL_SOURCE
@@ -23,6 +27,10 @@ NUM_FOLDS = 5
 DEFAULT_TREES = 20
 DEFAULT_DEPTH = 5
 FIT_PARTITIONS = 16
+#: Labelled rows that a forest is fitted on, about; with fewer rows, all of them.
+FIT_ROWS = 100_000
+#: Identifier values that a forest may split on; with fewer values, all of them.
+FIT_VALUES = 1_000
 
 
 def index_col(c: str) -> str:
@@ -52,11 +60,6 @@ def encoding_pipeline(columns=CATEGORICAL_COLUMNS, blocks=ASSEMBLED_BLOCKS, mode
     return Pipeline(stages=stages)
 
 
-def vocabulary(model: PipelineModel):
-    """The fitted ``StringIndexerModel`` of an encoding pipeline."""
-    return model.stages[0]
-
-
 def with_label(df: DataFrame, source: str = LABEL_SOURCE) -> DataFrame:
     return df.withColumn("label", F.col(source).try_cast("double"))
 
@@ -93,13 +96,14 @@ def vector_width(vec: Column) -> Column:
             .otherwise(F.size(s.getField("values"))).cast("int")
 
 
-def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Deal the rows of a fit into a fixed number of partitions.
+def fit_sample(rows: DataFrame, limit: int = FIT_ROWS, partitions: int = FIT_PARTITIONS, seed: int = SEED) -> DataFrame:
+    """A random sample of about ``limit`` rows with a label, or all of them if there are fewer.
 
-    Bootstrap samples are drawn per partition, so the number is part of the model's
-    settings and must not depend on the cluster; raise it with the size of the data.
+    The sample is dealt into a fixed number of partitions: bootstrap samples are drawn per
+    partition, so the number is part of the model's settings and must not depend on the cluster.
     """
-    return df.repartition(partitions)
+    rows = rows.where(F.col("label").isNotNull())
+    return rows.where(F.rand(seed) < limit / max(rows.count(), 1)).repartition(partitions)
 
 
 def forest(num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, seed: int = SEED,
@@ -110,25 +114,37 @@ def forest(num_trees: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, seed:
                                  numTrees=num_trees, maxDepth=max_depth, seed=seed)
 
 
-def rmse_evaluator() -> RegressionEvaluator:
-    return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-
-
-def param_grid(rf: RandomForestRegressor, grid=None):
-    """Parameter maps for ``grid`` - a list of (num_trees, max_depth) - or the single
-    default candidate when it is empty."""
-    if not grid:
-        return ParamGridBuilder().build()
-    return [{rf.numTrees: t, rf.maxDepth: d} for t, d in grid]
-
-
-def cross_validator(rf: RandomForestRegressor, maps, folds: int = NUM_FOLDS, seed: int = SEED,
-                    fold_col: str = "") -> CrossValidator:
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, evaluator=rmse_evaluator(),
-                        numFolds=folds, seed=seed, parallelism=1)
-    if fold_col:
-        cv.setFoldCol(fold_col)
-    return cv
+def telling_values(rows: DataFrame, columns=ASSEMBLED_BLOCKS, limit: int = FIT_VALUES) -> dict:
+    """The ``limit`` values whose own mean label explains most of the label's variance, by column.
+
+    A value with n of N rows explains ``n * N / (N - n) * (its mean - mean)^2``: what splitting
+    all rows on it would.  Ties go to the more frequent value, then by column and text."""
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    total = rows.agg(F.count("label"), F.avg("label")).first()
+    share = F.try_divide(F.col("n") * total[0], total[0] - F.col("n"))
+    best = (rows.where(F.col("label").isNotNull()).select(entries.alias("_e"), "label").select("_e.*", "label")
+                .where(F.col("value").isNotNull())
+                .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean"))
+                .withColumn("explained", F.coalesce(share * F.pow(F.col("mean") - F.lit(total[1]), 2), F.lit(0.0)))
+                .orderBy(F.desc("explained"), F.desc("n"), "column", "value").limit(limit))
+    found = {c: [] for c in columns}
+    for r in best.collect():
+        found[r["column"]].append(r["value"])
+    return found
+
+
+def fit_forest(rows: DataFrame, numeric=(), rf: RandomForestRegressor = None, limit: int = FIT_ROWS,
+               values: int = FIT_VALUES, partitions: int = FIT_PARTITIONS) -> PipelineModel:
+    """Fit encoder and forest on :func:`fit_sample` of ``rows``, with slots for :func:`telling_values`.
+
+    ``rows`` has the eight block columns, the ``numeric`` ones and ``label``.  The result scores
+    any rows with these columns but the label; values without a slot count as unseen."""
+    found = {c: v for c, v in telling_values(rows, limit=values).items() if v}
+    blocks = list(found)
+    vocabulary = rows.sparkSession.createDataFrame(list(zip_longest(*found.values())), ", ".join(f"{c} string" for c in blocks))
+    indexer, *encoder = encoding_pipeline(blocks, blocks, numeric=numeric).getStages()
+    sample = fit_sample(rows.select(*blocks, *numeric, "label"), limit, partitions)
+    return Pipeline(stages=[indexer.fit(vocabulary), *encoder, rf or forest()]).fit(sample)
 
 
 def pair_fold(num_folds: int = NUM_FOLDS, keys=("ad_id", "query_id")) -> Column:

@@ -7,6 +7,7 @@ and scoring read files instead of re-running the preparation.
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -18,7 +19,7 @@ from adpulse.operators import model as m
 from adpulse.operators.backoff import backoff_rates
 from adpulse.operators.comparison import compare_models
 from adpulse.operators.delivery import dated_train_lines
-from adpulse.operators.encoding import SlotEncoder, category_index
+from adpulse.operators.encoding import SlotEncoder, category_index, read_as_vectors
 from adpulse.operators.logistic import ClickModel
 from adpulse.operators.pairs import keep_top_pairs
 from adpulse.operators.rates import attach_rate, pair_rate_label
@@ -90,34 +91,42 @@ def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training set and forest
 
 class ModelRun:
-    """The encoded rated log, its exported training set and the fitted models."""
+    """The rated log with its label, its exported training set and the fitted models."""
 
-    def __init__(self, spark: SparkSession, data_dir: str = None, n: int = DEFAULT_N, numeric=(),
-                 out_dir: str = None, rated: DataFrame = None, fit_partitions: int = m.FIT_PARTITIONS):
-        """``fit_partitions`` is part of the model's settings, see ``operators.model.spread``."""
-        self.fit_partitions = fit_partitions
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str = None, n: int = DEFAULT_N, numeric=(), out_dir: str = None,
+                 rated: DataFrame = None, **fit_settings):
+        """``fit_settings`` are ``limit``, ``values`` and ``partitions`` of ``operators.model.fit_forest``."""
+        self.spark, self.numeric, self.fit_settings = spark, list(numeric), fit_settings
         self.root = out_dir or work_folder(spark, "model")
-        self.rated = rated if rated is not None else (rated_table if numeric else labelled_table)(spark, data_dir, n)
-        prepared = self.rated
-        if numeric:
-            prepared = prepared.fillna(0.0, subset=list(numeric)).withColumn(
-                "age", F.coalesce(F.col("age"), F.lit(0)))
-        self.encoder = m.encoding_pipeline(numeric=numeric).fit(prepared)
-        self.encoded = m.with_label(self.encoder.transform(prepared))
+        rated = rated if rated is not None else (rated_table if numeric else labelled_table)(spark, data_dir, n)
+        self.rows = m.with_label(rated.fillna(0, subset=self.numeric) if numeric else rated)
+        self.labelled = self.rows.where(F.col("label").isNotNull())
 
     def export_training_set(self, path: str = None, mode: str = "error") -> DataFrame:
         """Write exactly ``features, label`` as Parquet and return the table read back.
 
+        The vector has one slot for every value of the rated log, from a vocabulary table.
         ``mode`` says what an existing output means, see ``plans.staging.run_stage``."""
-        self.training_path = run_stage(self.spark, path or f"{self.root}/training_set",
-                                       self.encoded.select("features", "label").write.parquet, mode)
-        return self.spark.read.parquet(self.training_path)
+        def write(target):
+            encoder = SlotEncoder(self.rows, ASSEMBLED_BLOCKS)
+            slots = encoder.encode(self.rows.select(*ASSEMBLED_BLOCKS, "label"))
+            vectors = read_as_vectors(slots.select(encoder.active().alias("active"), "label"), "active", encoder.width)
+            vectors.select("features", "label").write.parquet(target)
 
-    def labelled(self) -> DataFrame:
-        ts = getattr(self, "training_path", None)
-        data = self.spark.read.parquet(ts) if ts else self.export_training_set()
-        return m.spread(data.where(F.col("label").isNotNull()), self.fit_partitions)
+        return self.spark.read.parquet(run_stage(self.spark, path or f"{self.root}/training_set", write, mode))
+
+    def fit(self, rows: DataFrame = None, rf=None):
+        """Encoder and forest fitted on the labelled rows, or on ``rows``."""
+        return m.fit_forest(self.labelled if rows is None else rows, self.numeric, rf, **self.fit_settings)
+
+    def k_fold(self, fold: F.Column, rf=None, folds: int = m.NUM_FOLDS) -> DataFrame:
+        """Out-of-fold predictions of all labelled rows: for each fold, a forest fitted on the
+        other folds scores it.  ``fold`` is 0-based; the result carries ``fold`` 1..folds."""
+        columns = [*ASSEMBLED_BLOCKS, *self.numeric, "label"]
+        data = materialize(self.spark, self.labelled.select(*columns, (fold + 1).cast("int").alias("fold")), "folds")
+        parts = [self.fit(data.where(F.col("fold") != f), rf).transform(data.where(F.col("fold") == f))
+                 for f in range(1, folds + 1)]
+        return reduce(DataFrame.unionByName, [p.select(*columns, "fold", "prediction") for p in parts])
 
 
 def export_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,23 +139,27 @@ def export_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default forest fitted on the labelled training set, with its fitted predictions."""
-    data = ModelRun(spark, data_dir).labelled()
-    model = m.forest().fit(data)
-    return model.transform(data).select("label", "prediction")
+    """The default forest, with its predictions for all labelled rows."""
+    run = ModelRun(spark, data_dir)
+    return run.fit().transform(run.labelled).select("label", "prediction")
 
 
 def feature_importance(run: ModelRun) -> DataFrame:
-    """``block, value, position, importance, block_importance`` of every slot of the fitted
-    forest: which identifier values its splits use, scaled to add up to 1."""
-    weights = m.forest().fit(run.labelled()).featureImportances.toArray().tolist()
-    columns, rows = m.vocabulary(run.encoder), []
-    labels = dict(zip(columns.getInputCols(), columns.labelsArray))
-    for block in ASSEMBLED_BLOCKS:
-        first = len(rows)
-        part = weights[first:first + len(labels[block])]
-        rows += [(block, value, first + i, weight, sum(part)) for i, (value, weight) in enumerate(zip(labels[block], part))]
-    return run.spark.createDataFrame(rows, "block string, value string, position int, importance double, block_importance double")
+    """``block, value, position, importance, block_importance`` of every slot of the training
+    set: which identifier values the forest's splits use, scaled to add up to 1."""
+    stages = run.fit().stages
+    values = [(block, value) for block, labels in zip(stages[0].getInputCols(), stages[0].labelsArray) for value in labels]
+    weights = stages[-1].featureImportances
+    used = [(*values[i], float(w)) for i, w in zip(weights.indices.tolist(), weights.values.tolist())]
+    used = run.spark.createDataFrame(used, "block string, value string, importance double")
+    encoder = SlotEncoder(run.rows, ASSEMBLED_BLOCKS)
+    offsets = run.spark.createDataFrame(list(encoder.offsets.items()), "block string, offset int")
+    slots = encoder.table.select(F.col("target").alias("block"), F.col("key_1").alias("value"), F.col("value").alias("slot"))
+    totals = offsets.join(used.groupBy("block").agg(F.sum("importance").alias("total")), "block", "left")
+    return (slots.join(F.broadcast(totals), "block").join(F.broadcast(used), ["block", "value"], "left")
+                 .select("block", "value", (F.col("offset") + F.col("slot")).alias("position"),
+                         F.coalesce("importance", F.lit(0.0)).alias("importance"),
+                         F.coalesce("total", F.lit(0.0)).alias("block_importance")))
 
 
 def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,88 +169,54 @@ def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def evaluate_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the fitted forest over the labelled rows, and the label's deviation."""
-    data = ModelRun(spark, data_dir).labelled()
-    scored = m.forest().fit(data).transform(data)
-    return scored.agg(F.count(F.lit(1)).alias("rows"),
-                      F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
-                      F.stddev_pop("label").alias("label_std"))
-
-
-def k_fold(data: DataFrame, fold: F.Column, rf=None, folds: int = m.NUM_FOLDS) -> DataFrame:
-    """Out-of-fold predictions: for each fold, a forest fitted on the other folds scores
-    it.  ``fold`` is 0-based; the result carries ``fold`` 1..folds."""
-    data = m.spread(data.withColumn("_fold", fold))
-    rf = rf or m.forest()
-    scored = None
-    for f in range(folds):
-        model = rf.fit(data.where(F.col("_fold") != f))
-        part = model.transform(data.where(F.col("_fold") == f))
-        scored = part if scored is None else scored.unionByName(part)
-    return scored.withColumn("fold", (F.col("_fold") + 1).cast("int")).drop("_fold")
+    run = ModelRun(spark, data_dir)
+    return run.fit().transform(run.labelled).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
+        F.stddev_pop("label").alias("label_std"))
 
 
 def cross_validate(run: ModelRun):
-    """Score five random folds (fixed seed), then refit the forest on all labelled rows.
+    """Score five random folds (fixed seed), then refit the forest on the labelled rows.
 
     Returns the rows and RMSE of each fold's held-out predictions, and the path of the saved
     refit model, which scores other rows."""
-    data = materialize(run.spark, run.labelled().withColumn("_fold", m.random_fold()), "folds")
-    scores = m.fold_rmse(k_fold(data, F.col("_fold")), "fold").select("fold", "rows", "rmse")
+    scores = m.fold_rmse(run.k_fold(m.random_fold()), "fold").select("fold", "rows", "rmse")
     path = f"{run.root}/forest-{uuid.uuid4().hex[:12]}"
-    m.forest().fit(m.spread(data.drop("_fold"), run.fit_partitions)).save(path)
+    run.fit().save(path)
     return scores, path
 
 
 def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and RMSE of five random folds; the forest refit on all rows is saved."""
+    """Rows and RMSE of five random folds; the refit forest is saved."""
     return cross_validate(ModelRun(spark, data_dir))[0]
 
 
 def pair_grouped_cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds that keep every (ad, query) pair whole: pairs, rows and RMSE per fold."""
-    run = ModelRun(spark, data_dir)
-    data = run.encoded.where(F.col("label").isNotNull()).select(
-        "ad_id", "query_id", "features", "label", m.pair_fold().alias("_fold"))
-    data = materialize(spark, data, "pair_folds")
-    scored = k_fold(data, F.col("_fold"))
+    scored = ModelRun(spark, data_dir).k_fold(m.pair_fold())
     return (scored.groupBy("fold")
                   .agg(F.count_distinct(F.struct("ad_id", "query_id")).alias("pairs"),
                        F.count(F.lit(1)).alias("rows"),
                        F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse")))
 
 
-def grid_search(data: DataFrame, grid=None):
-    """Cross-validated mean RMSE of every (num_trees, max_depth) candidate and the
-    ``CrossValidatorModel`` refit on all rows with the best one."""
-    rf = m.forest()
-    maps = m.param_grid(rf, grid)
-    cv_model = m.cross_validator(rf, maps).fit(data)
+def grid_search(run: ModelRun, grid=None) -> list:
+    """``(num_trees, max_depth, mean five-fold RMSE)`` of every candidate in ``grid``, or of the
+    default forest.  All candidates share the same folds (fixed seed)."""
     rows = []
-    for pm, metric in zip(maps, cv_model.avgMetrics):
-        trees = pm.get(rf.numTrees, rf.getNumTrees())
-        depth = pm.get(rf.maxDepth, rf.getMaxDepth())
-        rows.append((int(trees), int(depth), float(metric)))
-    return rows, cv_model
+    for trees, depth in grid or [(m.DEFAULT_TREES, m.DEFAULT_DEPTH)]:
+        per_fold = m.fold_rmse(run.k_fold(m.random_fold(), m.forest(trees, depth)), "fold")
+        rows.append((int(trees), int(depth), float(per_fold.agg(F.avg("rmse")).first()[0])))
+    return rows
 
 
 def grid_search_job(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
-    """Every grid candidate's mean five-fold RMSE; the lowest is chosen.
-
-    The folds are drawn once (fixed seed) and shared by all candidates; no candidate is
-    refit on all rows, since only the cross-validated scores are reported.
-    """
-    run = ModelRun(spark, data_dir)
-    data = materialize(spark, run.labelled().withColumn("_fold", m.random_fold()), "grid_folds")
-    candidates = grid or [(m.DEFAULT_TREES, m.DEFAULT_DEPTH)]
-    rows = []
-    for trees, depth in candidates:
-        per_fold = m.fold_rmse(k_fold(data, F.col("_fold"), m.forest(trees, depth)), "fold")
-        mean = per_fold.agg(F.avg("rmse")).first()[0]
-        rows.append((int(trees), int(depth), float(mean)))
+    """Every grid candidate's mean five-fold RMSE; the lowest is chosen, the first of equals."""
+    rows = grid_search(ModelRun(spark, data_dir), grid)
     best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
-    return spark.createDataFrame(
-        [(t, d, r, i == best) for i, (t, d, r) in enumerate(rows)],
-        "num_trees int, max_depth int, avg_rmse double, chosen boolean")
+    return spark.createDataFrame([(*row, i == best) for i, row in enumerate(rows)],
+                                 "num_trees int, max_depth int, avg_rmse double, chosen boolean")
 
 
 def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> str:
@@ -247,14 +226,13 @@ def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> str:
     return path
 
 
-def train_and_score(run: ModelRun) -> DataFrame:
-    """Export the training set, cross-validate the forest (five folds), refit on all
-    labelled rows and score every rated row; the mean RMSE is written as a report."""
+def train_and_score(run: ModelRun, grid=None) -> DataFrame:
+    """Export the training set, cross-validate the forest (five folds), refit the best
+    candidate and score every rated row; its mean RMSE is written as a report."""
     run.export_training_set(mode="reuse")
-    rows, cv_model = grid_search(run.labelled())
-    run.cv_rmse = rows[0][2]
+    trees, depth, run.cv_rmse = min(grid_search(run, grid), key=lambda row: row[2])
     write_metrics(run.spark, run.root, {"cv_rmse": run.cv_rmse, "folds": m.NUM_FOLDS})
-    scored = cv_model.bestModel.transform(run.encoded)
+    scored = run.fit(rf=m.forest(trees, depth)).transform(run.rows)
     return scored.select("ad_id", "query_id", "user_id", "depth", "position", "label", "prediction")
 
 
@@ -265,29 +243,22 @@ def train_and_score_ctr_model_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def train_forest_with_rate_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest on the one-hot blocks plus age, position, depth and the eight rates."""
-    numeric = ["age", "position", "depth"] + RATE_COLUMNS
-    run = ModelRun(spark, data_dir, numeric=numeric)
-    data = run.encoded.where(F.col("label").isNotNull())
-    model = m.forest().fit(m.spread(data.select("features", "label")))
-    return model.transform(data).select("ad_id", "query_id", "label", "prediction")
+    run = ModelRun(spark, data_dir, numeric=["age", "position", "depth"] + RATE_COLUMNS)
+    return run.fit().transform(run.labelled).select("ad_id", "query_id", "label", "prediction")
 
 
 def score_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refit forest applied to the whole enriched log, not only the top pairs."""
-    run = ModelRun(spark, data_dir)
-    model = m.forest().fit(run.labelled())
+    """The forest applied to the whole enriched log, not only the top pairs."""
+    model = ModelRun(spark, data_dir).fit()
     rows = enr.enrich(read_ad_log(spark, data_dir), read_lookups(spark, data_dir))
-    scored = model.transform(run.encoder.transform(rows))
-    return scored.select(*LOG_COLUMNS, "gender", "prediction")
+    return model.transform(rows).select(*LOG_COLUMNS, "gender", "prediction")
 
 
 def score_unlabelled_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled log, enriched, scored by the forest trained on the rated log."""
-    run = ModelRun(spark, data_dir)
-    model = m.forest().fit(run.labelled())
+    model = ModelRun(spark, data_dir).fit()
     rows = enr.enrich(read_unlabelled_log(spark, data_dir), read_lookups(spark, data_dir))
-    scored = model.transform(run.encoder.transform(rows))
-    return scored.select(*UNLABELLED_COLUMNS, "gender", "age", "prediction")
+    return model.transform(rows).select(*UNLABELLED_COLUMNS, "gender", "age", "prediction")
 
 
 def backtest(lines: DataFrame, lookups: dict, split: str, n: int = DEFAULT_N) -> DataFrame:
@@ -302,10 +273,10 @@ def backtest(lines: DataFrame, lookups: dict, split: str, n: int = DEFAULT_N) ->
     early = enr.enrich(keep_top_pairs(lines.where(F.col("log_day") < split).select(*LOG_COLUMNS), n), lookups)
     early = pair_rate_label(materialize(spark, early.select(*ENRICHED_COLUMNS), "early_enriched"))
     run = ModelRun(spark, rated=materialize(spark, early, "early_labelled"))
-    model = m.forest().fit(run.labelled())
+    model = run.fit()
     late = enr.enrich(lines.where(F.col("log_day") >= split), lookups)
     late = materialize(spark, late.select(*lines.columns, "gender"), "late_enriched")
-    scored = model.transform(run.encoder.transform(attach_rate(late, PAIR_KEYS, "label")))
+    scored = model.transform(attach_rate(late, PAIR_KEYS, "label"))
     scored = materialize(spark, scored.select(*lines.columns, "label", "prediction"), "backtest")
     report = scored.agg(F.count("label").alias("rows"), F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"))
     write_metrics(spark, run.root, report.first().asDict())
@@ -338,12 +309,9 @@ def compare_click_models_job(spark: SparkSession, data_dir: str, split: str = "2
 
 def fit_and_save_pipeline(spark: SparkSession, data_dir: str, path: str,
                           n: int = DEFAULT_N) -> str:
-    """Fit the encoder and the default forest on the rated log and save both as one
-    ``PipelineModel`` at ``path``, for scoring elsewhere without refitting."""
-    from pyspark.ml import PipelineModel
-    run = ModelRun(spark, data_dir, n)
-    rf_model = m.forest().fit(run.labelled())
-    PipelineModel(stages=list(run.encoder.stages) + [rf_model]).save(path)
+    """Fit encoder and default forest on the rated log and save them as one ``PipelineModel``
+    at ``path``, for scoring elsewhere without refitting."""
+    ModelRun(spark, data_dir, n).fit().save(path)
     return path
 
 

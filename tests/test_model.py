@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 
 from adpulse.operators import model as m
 from adpulse.operators.delivery import dated_train_lines
@@ -85,14 +85,34 @@ def test_folds_cover_the_labelled_rows(spark, sf0001):
     assert sorted(f.fold for f in folds) == [1, 2, 3, 4, 5]
     assert sum(f.rows for f in folds) == len(labels)
     assert all(math.isfinite(f.rmse) and f.rmse > 0 for f in folds)
-    scored = RandomForestRegressionModel.load(path).transform(run.encoded)
-    assert scored.where("prediction between 0 and 1").count() == run.encoded.count()
+    scored = PipelineModel.load(path).transform(run.rows)
+    assert scored.where("prediction between 0 and 1").count() == run.rows.count()
     grouped = mj.pair_grouped_cross_validate_job(spark, sf0001).collect()
     assert sum(f.rows for f in grouped) == len(labels) and all(f.rows > 0 for f in grouped)
     _, pairs = duck(sf0001, f"WITH {mj.rated_ctes_sql()} SELECT count(*) FROM (SELECT DISTINCT ad_id, query_id FROM rated WHERE pair_rate_norm IS NOT NULL)")
     assert sum(f.pairs for f in grouped) == pairs[0][0]
 
 
+def test_fit_is_bounded_and_scores_cover_all_rows(spark, sf0001):
+    labels, std = _labels(sf0001)
+    run = mj.ModelRun(spark, sf0001, limit=400, values=200)
+    model = run.fit()
+    assert len(labels) > 800 and model.stages[-1].numFeatures == 200
+    assert m.fit_sample(run.labelled, 400).count() < 480
+    rows = model.transform(run.rows).select("label", "prediction").collect()
+    known = [r for r in rows if r.label is not None]
+    assert len(rows) == run.rows.count() and len(known) == len(labels)
+    assert all(min(labels) - 1e-12 <= r.prediction <= max(labels) + 1e-12 for r in rows)
+    assert math.sqrt(sum((r.label - r.prediction) ** 2 for r in known) / len(known)) < std
+
+
+def test_small_samples_are_all_rows(spark):
+    # invented rows: 90 with a label, 10 without
+    rows = spark.range(100).select("id", m.F.when(m.F.col("id") < 90, m.F.col("id") / 90).alias("label"))
+    assert sorted(r.id for r in m.fit_sample(rows).collect()) == list(range(90))
+    assert m.fit_sample(rows.where("label is null")).count() == 0
+
+
 def test_grid_search_picks_one(spark, sf0001):
     rows = mj.grid_search_job(spark, sf0001).collect()
     assert [(r.num_trees, r.max_depth, r.chosen) for r in rows] == [(20, 5, True)]
@@ -111,6 +131,16 @@ def test_scoring_keeps_every_row_and_equal_inputs_score_equal(spark, sf0001):
         assert seen.setdefault(key, r.prediction) == r.prediction
 
 
+def test_every_joined_row_is_scored_with_either_feature_set(spark, sf0001):
+    labels, std = _labels(sf0001)
+    rows = mj.score_rows_job(spark, sf0001).collect()
+    joined = mj.enr.enrich(mj.read_ad_log(spark, sf0001), read_lookups(spark, sf0001)).count()
+    assert len(rows) == joined and all(min(labels) - 1e-12 <= r.prediction <= max(labels) + 1e-12 for r in rows)
+    rated = mj.train_forest_with_rate_features_job(spark, sf0001).collect()
+    assert len(rated) == len(labels)
+    assert math.sqrt(sum((r.label - r.prediction) ** 2 for r in rated) / len(rated)) < std
+
+
 def test_importances_cover_every_slot_and_add_up(spark, sf0001):
     rows = mj.forest_feature_importance_job(spark, sf0001).collect()
     wide = mj.assemble_features_job(spark, sf0001).select("features_width").first()[0]
@@ -138,3 +168,29 @@ def test_late_clicks_change_no_prediction_of_the_backtest(spark, sf0001):
     for r in rows:
         total = clicks[r.ad_id, r.query_id]
         assert r.label == (pytest.approx(total.c / total.i * r.position / r.depth) if total.i and r.depth else None)
+
+
+def test_values_with_slots_explain_the_most_variance(spark):
+    # invented rows: ad a2 has the highest labels, the rare u9 the next most telling, NULLs never count
+    data = [("u1", "a1", 0.1)] * 20 + [("u2", "a2", 0.9)] * 5 + [("u9", "a1", 0.8), (None, None, 5.0), ("u3", "a3", None)]
+    rows = spark.createDataFrame(data, "user_id string, ad_id string, label double")
+    known = [r for r in data if r[2] is not None]
+    mean = sum(r[2] for r in known) / len(known)
+    gain = {}
+    for i, c in enumerate(["user_id", "ad_id"]):
+        for v in {r[i] for r in known if r[i]}:
+            own = [r[2] for r in known if r[i] == v]
+            gain[c, v] = len(own) * len(known) / (len(known) - len(own)) * (sum(own) / len(own) - mean) ** 2
+    for k in (1, 3, 10):
+        best = sorted(gain, key=lambda g: (-round(gain[g], 9), g))[:k]
+        found = m.telling_values(rows, ["user_id", "ad_id"], k)
+        assert {(c, v) for c in found for v in found[c]} == set(best)
+
+
+def test_a_column_without_values_has_no_slots(spark):
+    # invented rows: only ads are known
+    rows = spark.createDataFrame([(f"a{i % 4}", i % 4 / 4) for i in range(80)], "ad_id string, label double")
+    for c in set(mj.ASSEMBLED_BLOCKS) - {"ad_id"}:
+        rows = rows.withColumn(c, m.F.lit(None).cast("string"))
+    scored = m.fit_forest(rows).transform(rows).select("ad_id", "label", "prediction").distinct().collect()
+    assert len(scored) == 4 and all(0 <= r.prediction <= 0.75 for r in scored)
