@@ -7,6 +7,7 @@ URL's own tokens fetch a few candidate rules, and only those run.
 
 import re
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,40 @@ def word_rule(words: str, verdict: str = "block") -> Rule:
     return Rule(words, r"(?<![a-z0-9])" + r"[^a-z0-9]+".join(tokens) + r"(?![a-z0-9])", tokens, verdict)
 
 
+#: Options of a filter line that concern whole pages; lines with others are about parts of pages.
+PAGE_OPTIONS = {"document", "doc", "all", "important"}
+
+
+def filter_rule(line: str) -> Rule | None:
+    """The rule of one line of an ad-blocker filter list, such as ``||example.com/ads^``.
+
+    ``||`` begins a host or subdomain, ``|`` the URL or its end, ``*`` is any text and ``^`` a
+    separator or the end; ``/.../`` is a regular expression and ``@@`` an exception, which allows
+    and wins over blocking lines.  Schemes are left out, as rules see host and path only.  Comments,
+    headers, element rules and lines for other than whole pages give None.
+    """
+    line = line.strip()
+    if not line or line[0] in "![" or re.search(r"#[@?$]*#", line):
+        return None
+    verdict, rank, text = ("allow", 3, line[2:]) if line.startswith("@@") else ("block", 2, line)
+    options = re.search(r"\$([\w~=|.,-]+)$", text)
+    if options:
+        if set(options[1].split(",")) - PAGE_OPTIONS:
+            return None
+        text = text[:options.start()]
+    if len(text) > 2 and text[0] == text[-1] == "/":
+        return Rule(line, f"(?i){text[1:-1]}", (), verdict, rank)
+    start, text = re.fullmatch(r"(?s)(\|\||\|?[a-z]*://|\||)(.*)", text.lower()).groups()
+    end = text.endswith("|")
+    text = text[:-1] if end else text
+    body = "".join({"*": ".*", "^": r"(?:[^\w.%-]|\Z)"}.get(c, re.escape(c)) for c in text)
+    anchor = r"^(?:[^/]*\.)?" if start == "||" else "^" if start else ""
+    # a token beside "*" or an open end may be part of a longer one
+    edges = (" " if start else "*") + text + (" " if end else "*")
+    tokens = re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", edges)
+    return Rule(line, f"(?is){anchor}{body}" + (r"\Z" if end else ""), tuple(tokens), verdict, rank)
+
+
 PLACES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
           ("net/es/", "block"), ("net/fr/", "block")]
 #: Words that mark advertising, gambling, adult and counterfeit sites.
@@ -72,20 +107,21 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     wanted = sorted({t for r in rules for t in r.tokens})
     tokens = F.array_distinct(F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit("([a-z0-9]+)"), F.lit(1)))
-    common = {r.token: r["count"] for r in parts.select(F.explode(F.array_intersect(
-        tokens, F.array(*map(F.lit, wanted)))).alias("token")).groupBy("token").count().collect()} if wanted else {}
+    sought = pages.sparkSession.createDataFrame([(t,) for t in wanted], "token string")
+    seen = parts.select(F.explode(tokens).alias("token")).join(F.broadcast(sought), "token")
+    common = {r["token"]: r["count"] for r in seen.groupBy("token").count().collect()}
     filed = {}
     for rule in rules:
         key = min(rule.tokens, key=lambda t: (common.get(t, 0), t)) if rule.tokens else ""
         filed.setdefault(key, []).append(rule)
 
     def judge(batches):
-        compiled = {t: [(r, re.compile(r.pattern, 0 if r.rank else re.I)) for r in group] for t, group in filed.items()}
+        compiled = cache(lambda rule: re.compile(rule.pattern, 0 if rule.rank else re.I))
         for pdf in batches:
             names, verdicts = [], []
             for place in pdf["host"] + pdf["path"]:
-                fetched = [x for t in {"", *TOKENS.findall(place.lower())} for x in compiled.get(t, ())]
-                hits = [r for r, pattern in fetched if pattern.search(place)]
+                fetched = [r for t in {"", *TOKENS.findall(place.lower())} for r in filed.get(t, ())]
+                hits = [r for r in fetched if compiled(r).search(place)]
                 best = max(hits, key=lambda r: (r.rank, len(r.name), r.name), default=None)
                 names.append(best.name if best and best.rank else None)
                 verdicts.append(best.verdict if best else default)

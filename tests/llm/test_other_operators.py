@@ -9,7 +9,7 @@ import pytest
 
 from adpulse.llm.packing import TextEncoder, first_fit_decreasing, pack_documents, read_added_tokens, read_tokenizer
 from adpulse.llm.preferences import conversation_turns, format_preferences
-from adpulse.llm.url_rules import DEFAULT_RULES, PLACES, judge_urls
+from adpulse.llm.url_rules import DEFAULT_RULES, PLACES, filter_rule, judge_urls
 from adpulse.llm.vector_search import CoverTree, top_k_search
 from tests.llm.test_text_operators import ODD, prose, table
 
@@ -60,6 +60,25 @@ def test_urls_are_judged_by_the_longest_place_then_by_words(spark):
     assert judge_urls(pages.limit(0), DEFAULT_RULES).count() == 0
 
 
+def test_filter_list_lines_decide_pages(spark):
+    # an invented filter list and invented addresses
+    lines = ["[Adblock Plus 2.0]", "! comment", "", "example.com##.banner", "||parts.example^$third-party", "||ads.example^", "@@||good.ads.example^",
+             "/banner/*/top", "|https://start.example/Buy", "offer.html|", r"/pop[0-9]{3}\.js/", "||shop.example/sale^$document", "track*pixel"]
+    rules = [r for r in map(filter_rule, lines) if r]
+    assert len(rules) == 8
+    expected = {"http://ads.example/": "||ads.example^", "http://x.ADS.example": "||ads.example^", "http://myads.example/": None,
+                "http://ads.example.org/": None, "http://good.ads.example/a": "@@||good.ads.example^", "http://a.example/banner/9/TOPmost": "/banner/*/top",
+                "http://a.example/banner/top": None, "https://start.example/buyer": "|https://start.example/Buy", "http://a.example/start.example/buy": None,
+                "http://a.example/myoffer.html?x=1": "offer.html|", "http://a.example/offer.html/x": None, "http://a.example/pop123.js": r"/pop[0-9]{3}\.js/",
+                "http://shop.example/sale/1": "||shop.example/sale^$document", "http://shop.example/sales": None, "http://parts.example/": None,
+                "http://a.example/mytracker/xpixels": "track*pixel"}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
+    for row in judge_urls(pages, rules).collect():
+        rule = list(expected.values())[row.page_id]
+        assert (row.rule, row.verdict) == (rule, "block" if rule and not rule.startswith("@@") else "allow"), row
+    assert judge_urls(pages, []).where("rule is null and verdict = 'allow'").count() == len(expected)
+
+
 def test_preference_pairs_share_their_common_beginning(spark):
     # made-up chat turns
     a, b, c = ("user", "hi"), ("assistant", "yes"), ("assistant", "no")
