@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.columns import LINES_SCHEMA
-from adpulse.operators import attach, history, rates
+from adpulse.operators import ad_texts, attach, history, rates
 from adpulse.operators.comparison import compare_models
 from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.logistic import CLICK_COLUMNS, ClickModel
@@ -128,3 +128,16 @@ def test_model_comparison_equals_all_pairs_of_impressions(spark):
         assert tuple(found[name])[1:] == pytest.approx((len(hit) + len(miss), len(hit), higher, error, hit.sum() + miss.sum()))
     assert found["same"].auc == 0.5
     assert [tuple(r) for r in compare_models(table.limit(0), ["tied"]).collect()] == [("tied", 0, 0, None, None, 0.0)]
+
+
+def test_queries_and_ads_of_a_common_word_are_not_paired_all_with_all(spark):
+    # invented ads and queries that all have one word in common
+    log = spark.range(200).selectExpr(
+        "cast(id % 7 as int) click", "10 impression", "'u' display_url", "concat('a', id) ad_id", "'v' advertiser_id", "1 depth", "1 position",
+        "concat('q', id div 50) query_id", "concat('k', id) keyword_id", "'t' title_id", "'d' description_id", "'0' user_id")
+    lookups = {"query_tokens": spark.range(300).selectExpr("concat('q', id) query_id", "concat('common|', id) query_tokens"),
+               "keyword_tokens": spark.range(200).selectExpr("concat('k', id) keyword_id", "'common' keyword_tokens")}
+    assert ad_texts.candidate_ads(log, lookups, 3).count() <= 300 * 3 + 2 * 200
+    found = ad_texts.match_ads(log, lookups, 3).where("query_id in ('q0', 'q299')").orderBy("query_id", "rank").collect()
+    # every ad has 10 impressions and at most 6 clicks; q0 has shown a0 to a49
+    assert [r.ad_id for r in found] == ["a13", "a20", "a27", "a104", "a111", "a118"]
