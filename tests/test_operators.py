@@ -153,3 +153,20 @@ def test_ingest_continues_after_a_batch_without_lines(spark, scratch_dir):
     for batch in (one.limit(0), one, one):
         ingest_lines(spark, batch, table)
     assert (read_valid(spark, table).count(), read_quarantine(spark, table).count()) == (1, 0)
+
+
+def test_rows_of_a_frequent_key_stay_in_their_partitions(spark):
+    from adpulse.operators.enrich import attach_lookup, attach_skewed_lookup
+    log = spark.range(0, 4000, 1, 8).selectExpr("if(id % 4 = 0, concat('u', id), if(id % 4 = 1, null, 'often')) user_id", "id")
+    lookup = log.select("user_id").distinct().union(spark.sql("select 'often'")).selectExpr("user_id", "'1' gender")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for name, value in zip(names, ["-1", "false"]):
+            spark.conf.set(name, value)
+        found = attach_skewed_lookup(log, lookup, "user_id", ["gender"])
+        assert max(len(p) for p in found.rdd.glom().collect()) < 1500  # 'often' has 4000 result rows
+        assert sorted(map(str, found.collect())) == sorted(map(str, attach_lookup(log, lookup, "user_id", ["gender"]).collect()))
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
