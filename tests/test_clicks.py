@@ -90,6 +90,16 @@ def test_click_model_minimises_the_penalised_likelihood(spark, sf0001):
         ClickModel(log.where("click = 0"))
 
 
+def test_click_weights_spread_over_several_blocks_balance_every_value(spark):
+    log = spark.range(40).selectExpr("concat('a', id % 5) ad_id", "concat('q', id % 8) query_id", "cast(id % 3 as int) click", "cast(4 + id % 7 as int) impression")
+    model = ClickModel(log, 1.0, columns=["ad_id", "query_id"], block_rows=15)
+    rows = model.score(log).toPandas()
+    gap = rows.impression * rows.prediction - rows.click
+    assert abs(gap.sum()) <= 1e-3 * rows.click.sum()
+    for r in model.weights.collect():  # at the minimum, what a value predicts too much is what its weight costs
+        assert gap[rows[r.target.removesuffix("_weight")] == r.key_1].sum() == pytest.approx(-r.value, abs=0.01)
+
+
 def _slot_log(spark, rows):
     return spark.createDataFrame(rows, "ad_id string, depth int, position int, click int, impression int")
 
