@@ -170,3 +170,25 @@ def test_rows_of_a_frequent_key_stay_in_their_partitions(spark):
     finally:
         for name, value in zip(names, before):
             spark.conf.set(name, value)
+
+
+def test_rows_without_texts_are_those_of_the_star_join_and_move_once(spark):
+    from adpulse.columns import LOOKUPS, PROFILE_COLUMNS
+    from adpulse.operators.enrich import enrich, enrich_without_texts
+    keys = [key for key, _ in LOOKUPS.values()]
+    # made-up keys: some missing from a lookup, some listed twice, some NULL
+    log = spark.range(0, 300, 1, 4).selectExpr("id", "concat('wide', id) display_url", *[
+        f"if(id % {7 + i} = 0, null, concat('k', id % {11 + i})) {key}" for i, key in enumerate(keys)])
+    lookups = {name: spark.range(1, 40).selectExpr(f"if(id < 4, null, concat('k', if(id > 30, id - 25, id - 3))) {key}", *[
+        f"cast(id as string) {c}" for c in payload]) for name, (key, payload) in LOOKUPS.items()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = enrich_without_texts(log, lookups)
+        expected = enrich(log, lookups).select(*log.columns, *PROFILE_COLUMNS)
+        moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        assert moved(found) == 2 and moved(expected) == 10
+        count = lambda df: sorted(map(str, df.groupBy(*df.columns).count().collect()))
+        assert found.columns == expected.columns and count(found) == count(expected) != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
