@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.columns import LINES_SCHEMA
-from adpulse.operators import ad_texts, attach, history, rates
+from adpulse.operators import ad_texts, attach, history, rates, similarity
 from adpulse.operators.comparison import compare_models
 from adpulse.operators.delivery import dated_train_lines
 from adpulse.operators.logistic import CLICK_COLUMNS, ClickModel
 from adpulse.operators.slots import ad_and_slot_effects
 from adpulse.plans import click_jobs as jobs
-from adpulse.sources.tables import read_ad_log
+from adpulse.sources.tables import read_ad_log, read_lookups
 from tests.oracle import assert_same
 
 
@@ -151,3 +151,15 @@ def test_queries_and_ads_of_a_common_word_are_not_paired_all_with_all(spark):
     found = ad_texts.match_ads(log, lookups, 3).where("query_id in ('q0', 'q299')").orderBy("query_id", "rank").collect()
     # every ad has 10 impressions and at most 6 clicks; q0 has shown a0 to a49
     assert [r.ad_id for r in found] == ["a13", "a20", "a27", "a104", "a111", "a118"]
+
+
+def test_pairs_of_texts_move_words_and_not_weights(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = similarity.query_ad_similarity(read_ad_log(spark, sf0001), read_lookups(spark, sf0001))
+        plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [part for part in plan.split("\n\n") if "Exchange\n" in part and "text_id#" in part and "norm#" in part]
+    assert len(moved) == 3 and not any("weights#" in part for part in moved)
